@@ -1,0 +1,76 @@
+"""The training jobs at small, fixed budgets.
+
+Every learning job defaults to the full protocol (100 trials, 10 folds, up to
+1,000 boosting rounds, 30 replicates). These functions run the same jobs
+with the budgets below, for smoke runs and scheduled checks where minutes
+matter more than the last point of R². The budgets are part of each
+function, so a run is reproducible from its name.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foldwise.plans import ensemble as en
+from foldwise.plans import training as tr
+from foldwise.plans.tuning import Budget
+
+SEARCH = Budget(n_trials=2, k_folds=10, max_rounds=40, patience=10, parallelism=8)
+TREES = Budget(n_trials=1, k_folds=5, max_rounds=30, patience=10, parallelism=8)
+ENSEMBLE = en.EnsembleBudget(n_replicates=8, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=30,
+                                                                         patience=10, parallelism=8),
+                             network_folds=10, network_trials=1, parallelism=8)
+
+
+def early_stopped_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full stopping rule (up to 1,000 rounds, patience 100) at learning rate 0.3, depth 5."""
+    return tr.early_stopped_boosting(spark, tables_dir, max_rounds=1000, patience=100,
+                                     params={"learning_rate": 0.3, "max_depth": 5})
+
+
+def tune_gbt_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.tune_gbt_numeric(spark, tables_dir, SEARCH)
+
+
+def tune_gbt_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.tune_gbt_categorical(spark, tables_dir, SEARCH)
+
+
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.cross_validate(spark, tables_dir, k=10, rounds=20)
+
+
+def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.param_search(spark, tables_dir, n_trials=3, k=10, rounds=15)
+
+
+def train_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.train_tree_models(spark, tables_dir, TREES)
+
+
+def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.evaluate_saved_model(spark, tables_dir, budget=TREES)
+
+
+def train_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.train_bagging(spark, tables_dir, n_replicates=30, fraction=0.8)
+
+
+def tune_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.tune_bagging(spark, tables_dir, n_trials=7)
+
+
+def train_nested_cv_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.train_nested_cv_network(spark, tables_dir, k=10, n_trials=2)
+
+
+def train_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return en.train_weighted_ensemble(spark, tables_dir, ENSEMBLE)
+
+
+def predict_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return en.predict_weighted_ensemble(spark, tables_dir, fold=10, budget=ENSEMBLE)
+
+
+def fit_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return en.fit_predict(spark, tables_dir, budget=ENSEMBLE)
