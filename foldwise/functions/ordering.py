@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.session import checkpoint_root
+
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -28,14 +30,21 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column | str],
     several tasks; a small table of per-range counts turns local positions
     into group ordinals. The result does not depend on how the input was
     partitioned.
+
+    The ranged rows are checkpointed to the shared checkpoint folder before
+    they are counted and joined: range bounds come from a sample, and a
+    recomputed input in another order could sample other bounds, so both
+    uses must read the same materialised ranges.
     """
     n = _num_partitions(df, num_partitions)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_cols = [F.col(c) for c in group_cols] + order_cols
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_rank_pos", F.monotonically_increasing_id())
-              .withColumn("_rank_part", F.spark_partition_id()))
+              .withColumn("_rank_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     per_range = (ranged.groupBy("_rank_part", *group_cols)
                  .agg(F.count(F.lit(1)).alias("_rank_cnt"), F.min("_rank_pos").alias("_rank_first")))
     earlier = Window.partitionBy(*group_cols).orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import FLOAT_TYPES, is_missing, nan_to_null
+from foldwise.functions.columns import is_missing, nan_to_null, string_key
 from foldwise.functions.ordering import rank_within
 from foldwise.operators.features import (CATEGORICAL_SHARE, _melt, categorical_flags,
                                          distinct_value_counts, impute_median_frame)
@@ -75,7 +75,9 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, tables_dir: str, rsd: float = APPROX_RSD) -> DataFrame:
     """The column profile with HyperLogLog distinct counts (relative error ``rsd``).
 
-    Columns whose estimate is small are counted exactly in a second pass that
+    The table is melted to (column, value) and one sketch is kept per column
+    in a grouped aggregate: memory per column is fixed, and wide tables do not
+    build one huge aggregation buffer. Columns whose estimate is small are counted exactly in a second pass that
     only touches those columns; their distinct sets are small, so the pass
     combines map-side to almost nothing.
     """
@@ -84,8 +86,9 @@ def approx_column_profile(spark: SparkSession, tables_dir: str, rsd: float = APP
         df = tb.read_table(spark, tables_dir, name, check=False)
         types = _types(df)
         types_by_table[name] = types
-        keys = {c: (nan_to_null(F.col(c)) if isinstance(t, FLOAT_TYPES) else F.col(c)) for c, t in types.items()}
-        est = df.agg(*[F.approx_count_distinct(k, rsd).alias(c) for c, k in keys.items()]).first()
+        melted = _melt(df, [], [(c, string_key(F.col(c), t)) for c, t in types.items()], "column_name", "_v")
+        est = {r["column_name"]: r["n"] for r in melted.groupBy("column_name").agg(
+            F.approx_count_distinct("_v", rsd).alias("n")).collect()}
         small = {c: types[c] for c in types if est[c] <= EXACT_BELOW}
         rows = [(name, c, int(est[c])) for c in types]
         approx = spark.createDataFrame(rows, "table_name string, column_name string, n_distinct_approx bigint")

@@ -178,3 +178,15 @@ def rebuild_clean_fold(spark: SparkSession, tables_dir: str, out_dir: str | None
                                  [F.col("_h")] + [F.col(c) for c in cols], rank_col="row_index").drop("_h")
         write_fold_store(positioned.withColumn("fold", F.lit(fold_number)), out_dir, tb.HOUSE_LABEL)
     return out.select(*cols, "split")
+
+
+DEDUPE_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT ON (fold, split, row_index) * FROM rental_features),
+     j AS (SELECT r.*, t.count, CASE WHEN r.split = 'train' THEN 0 ELSE 1 END AS split_order
+           FROM r LEFT JOIN rental_targets t USING (fold, split, row_index))
+SELECT arg_min(fold, (fold, split_order, row_index)) AS fold, arg_min(split, (fold, split_order, row_index)) AS split,
+       arg_min(row_index, (fold, split_order, row_index)) AS row_index, count(*) AS n_copies
+FROM j
+GROUP BY station_id, recorded_at, season, year, month, hour, holiday, workingday, weather, temp, feel_temp,
+         humidity, windspeed, count
+"""

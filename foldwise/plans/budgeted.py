@@ -15,11 +15,11 @@ from foldwise.plans import ensemble as en
 from foldwise.plans import training as tr
 from foldwise.plans.tuning import Budget
 
-SEARCH = Budget(n_trials=2, k_folds=10, max_rounds=40, patience=10, parallelism=8)
-TREES = Budget(n_trials=1, k_folds=5, max_rounds=30, patience=10, parallelism=8)
-ENSEMBLE = en.EnsembleBudget(n_replicates=8, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=30,
-                                                                         patience=10, parallelism=8),
-                             network_folds=10, network_trials=1, parallelism=8)
+SEARCH = Budget(n_trials=2, k_folds=10, max_rounds=10, patience=3, parallelism=8)
+TREES = Budget(n_trials=1, k_folds=5, max_rounds=15, patience=5, parallelism=8)
+ENSEMBLE = en.EnsembleBudget(n_replicates=8, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=15,
+                                                                         patience=5, parallelism=8),
+                             network_folds=10, network_trials=1, network_epochs=10, parallelism=8)
 
 
 def early_stopped_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,11 +37,11 @@ def tune_gbt_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.cross_validate(spark, tables_dir, k=10, rounds=20)
+    return tr.cross_validate(spark, tables_dir, k=10, rounds=10)
 
 
 def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.param_search(spark, tables_dir, n_trials=3, k=10, rounds=15)
+    return tr.param_search(spark, tables_dir, n_trials=2, k=10, rounds=10)
 
 
 def train_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def tune_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_nested_cv_network(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.train_nested_cv_network(spark, tables_dir, k=10, n_trials=2)
+    return tr.train_nested_cv_network(spark, tables_dir, k=10, n_trials=2, epochs=10)
 
 
 def train_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:

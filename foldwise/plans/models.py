@@ -78,8 +78,9 @@ def tree_prep_stages(columns: dict[str, T.DataType], output: str = "features") -
 
 def gbt(params: dict, max_rounds: int, seed: int = 42) -> GBTRegressor:
     """Boosted trees from a parameter map (learning rate, depth, leaf size, row and feature fractions, bins)."""
+    # long fits cut their lineage every 25 rounds; short ones are cheaper without the writes
     est = GBTRegressor(maxIter=int(max_rounds), seed=seed, featuresCol="features", labelCol="label",
-                       checkpointInterval=10)
+                       checkpointInterval=25 if max_rounds > 50 else -1)
     if "learning_rate" in params:
         est.setStepSize(float(params["learning_rate"]))
     if "max_depth" in params:

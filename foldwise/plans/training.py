@@ -558,27 +558,28 @@ def _scaled(train: DataFrame, *others: DataFrame) -> tuple[float, float, list[Da
     return mean, std, [d.withColumn("label", (F.col("label") - F.lit(mean)) / F.lit(std)) for d in (train,) + others]
 
 
-def nested_cv_network(rows: DataFrame, k: int, n_trials: int, seed: int, parallelism: int
+def nested_cv_network(rows: DataFrame, k: int, n_trials: int, seed: int, parallelism: int, epochs: int = 30
                       ) -> list[tuple[int, int, int, float, PipelineModel, float, float]]:
     """Per CV fold: scale the label on the training part, tune on the validation part, refit, score.
 
-    Returns per fold (cv_fold, n_train, n_valid, r2 in original units, model,
-    label mean, label deviation).
+    The refit of the best trial on the training part is its own seeded fit,
+    so that fit is kept rather than repeated. Returns per fold (cv_fold,
+    n_train, n_valid, r2 in original units, model, label mean, label
+    deviation).
     """
     folded = kfold_frame(rows, KEY, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     columns = _features_of(folded)
-    trials = draw_params(NETWORK_SPACE, n_trials, seed)
+    trials = [dict(p, epochs=epochs) for p in draw_params(NETWORK_SPACE, n_trials, seed)]
 
     def one(f):
         train = folded.filter(F.col("cv_fold") != f)
         valid = folded.filter(F.col("cv_fold") == f)
         mean, std, (tr_s, va_s) = _scaled(train, valid)
         scored = []
-        for params in trials:
+        for i, params in enumerate(trials):
             model = md.pipeline(columns, md.network_stages(params, seed)).fit(tr_s)
-            scored.append((r2_of(md.predict(model, va_s))[1] or -math.inf, params))
-        best_params = max(enumerate(scored), key=lambda x: (x[1][0], -x[0]))[1][1]
-        model = md.pipeline(columns, md.network_stages(best_params, seed)).fit(tr_s)
+            scored.append(((r2_of(md.predict(model, va_s))[1] or -math.inf), -i, model))
+        model = max(scored, key=lambda x: (x[0], x[1]))[2]
         back = md.predict(model, valid).withColumn("prediction", F.col("prediction") * std + mean)
         n_valid, r2 = r2_of(back)
         return f, train.count(), n_valid, r2, model, mean, std
@@ -589,10 +590,10 @@ def nested_cv_network(rows: DataFrame, k: int, n_trials: int, seed: int, paralle
 
 
 def train_nested_cv_network(spark: SparkSession, tables_dir: str, k: int = 10, n_trials: int = 20, seed: int = 42,
-                            parallelism: int = 8, out_dir: str | None = None) -> DataFrame:
+                            parallelism: int = 8, epochs: int = 30, out_dir: str | None = None) -> DataFrame:
     """Nested CV of the network family on the material training rows; per-fold models saved with scalers."""
     rows = material_rows(spark, tables_dir).filter(F.col("split") == "train").drop("split")
-    results = nested_cv_network(rows, k, n_trials, seed, parallelism)
+    results = nested_cv_network(rows, k, n_trials, seed, parallelism, epochs)
     out_dir = out_dir or work_path(spark, "nested-cv-network")
     members = [(f"fold_{f:02d}", m, 1.0 / len(results)) for f, _, _, _, m, _, _ in results]
     unscale = {f"fold_{f:02d}": (mean, std) for f, _, _, _, _, mean, std in results}
