@@ -538,3 +538,23 @@ SELECT fold, split, row_index, """ + ", ".join(
     for c in tb.RENTAL_REAL) + """
 FROM r
 """
+
+PREPROCESS_FEATURES_SQL = _DEDUPED + """,
+d AS (""" + "\nUNION ALL\n".join(
+    f"SELECT fold, split, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c}::VARCHAR = 'nan' "
+    f"OR {c} <= 0) = 0 AS applied FROM r GROUP BY fold, split" for c in tb.RENTAL_NUMERIC) + """),
+n AS (""" + "\nUNION ALL\n".join(
+    f"SELECT fold, split, row_index, '{c}' AS feature, {c}::DOUBLE AS x FROM r" for c in tb.RENTAL_NUMERIC) + """),
+m AS (""" + "\nUNION ALL\n".join(
+    f"SELECT fold, split, row_index, '{c}' AS column_name, {c} AS val FROM r" for c in tb.RENTAL_TEXT) + """),
+lv AS (SELECT DISTINCT fold, column_name, val AS level FROM m WHERE val IS NOT NULL
+       UNION ALL SELECT DISTINCT fold, column_name, NULL FROM m)
+SELECT n.fold, n.split, n.row_index, n.feature,
+       coalesce(CASE WHEN (CASE WHEN d.applied THEN ln(1 + n.x) ELSE n.x END)::VARCHAR = 'nan' THEN NULL
+                     ELSE CASE WHEN d.applied THEN ln(1 + n.x) ELSE n.x END END, 0.0) AS value
+FROM n JOIN d ON n.fold = d.fold AND n.split = d.split AND n.feature = d.column_name
+UNION ALL
+SELECT m.fold, m.split, m.row_index, m.column_name || '_' || coalesce(lv.level, 'nan') AS feature,
+       (CASE WHEN lv.level IS NULL THEN (m.val IS NULL)::INT ELSE coalesce((m.val = lv.level)::INT, 0) END)::DOUBLE
+FROM m JOIN lv ON m.fold = lv.fold AND m.column_name = lv.column_name
+"""

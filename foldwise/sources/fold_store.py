@@ -84,8 +84,12 @@ def load_fold(spark: SparkSession, tables_dir: str, fold: int = 1) -> DataFrame:
     return load_fold_parts(spark, tables_dir, fold)[0]
 
 
-def load_fold_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_fold(spark, tables_dir, 1)
+def load_fold_query(spark: SparkSession, tables_dir: str, fold: int = 1, quarantine_dir: str | None = None
+                    ) -> DataFrame:
+    """Fold ``fold`` as one labelled table; feature rows whose label was lost go to a quarantine table."""
+    labelled, lost = load_fold_parts(spark, tables_dir, fold)
+    lost.write.mode("errorifexists").parquet(quarantine_dir or work_path(spark, f"quarantine-fold-{fold}"))
+    return labelled
 
 
 LOAD_FOLD_SQL = """

@@ -110,6 +110,29 @@ def test_engineer_features_matches_brute_force(spark, odd_dir):
     assert same.all(), merged[~same].head()
 
 
+def test_align_and_matrix_follow_engineered_features(spark, small_dir):
+    eng = features.engineer_features(spark, small_dir).toPandas()
+    order = [c for c in tb.RENTAL_FEATURES if c != "recorded_at"] + [f"recorded_at_{p}" for p in
+                                                                      features.DATETIME_PARTS]
+    expected = set(eng[(eng["fold"] == 1) & (eng["split"] == "train")]["feature"])
+    got = features.align_to_model(spark, small_dir).toPandas()
+    test = eng[eng["split"] == "test"]
+    for (fold, row), grp in got.groupby(["fold", "row_index"]):
+        assert set(grp["feature"]) == expected
+        have = test[(test["fold"] == fold) & (test["row_index"] == row)].set_index("feature")["value"]
+        for f, v in zip(grp["feature"], grp["value"]):
+            ref = have.get(f, 0.0)
+            assert (pd.isna(v) and pd.isna(ref)) or v == ref
+    mat = features.feature_matrix(spark, small_dir).toPandas()
+    sample = mat.iloc[0]
+    row = eng[(eng["fold"] == sample["fold"]) & (eng["split"] == sample["split"])
+              & (eng["row_index"] == sample["row_index"])]
+    want = [row.set_index("feature")["value"][f] for f in order if f in set(row["feature"])]
+    assert len(sample["features"]) == len(want)
+    for a, b in zip(sample["features"], want):
+        assert (np.isnan(a) and pd.isna(b)) or abs(a - np.float32(b)) <= 1e-6 * max(1.0, abs(b))
+
+
 def test_ordinal_codes_follow_native_order(spark):
     train = spark.createDataFrame([(1, 2, "2"), (1, 10, "10")], "fold int, n long, s string")
     rows = spark.createDataFrame([(1, 0, 10, "10"), (1, 1, 7, "7"), (1, 2, None, None)],
