@@ -104,15 +104,16 @@ def assert_true(condition: Column, message: str) -> Column:
     return F.when(~condition, F.raise_error(F.lit(message)))
 
 
-def string_key(c, dtype: T.DataType) -> Column:
+def string_key(c, dtype: T.DataType, nan_is_value: bool = False) -> Column:
     """An exact text key for distinct counting across columns of mixed types.
 
-    Doubles normalise NaN to null and -0.0 to 0.0 (Spark groups them the same
-    way); the cast of a double to text round-trips, so distinct values stay
-    distinct.
+    Doubles normalise -0.0 to 0.0 (Spark groups them the same way) and NaN to
+    null unless ``nan_is_value``; the cast of a double to text round-trips,
+    so distinct values stay distinct.
     """
     c = col_of(c)
     if isinstance(dtype, FLOAT_TYPES):
-        c = nan_to_null(c)
+        if not nan_is_value:
+            c = nan_to_null(c)
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
     return c.cast("string")

@@ -37,15 +37,16 @@ def _melt(df: DataFrame, keep: list[str], items: list[tuple[str, Column]], name_
         *keep, F.col("_item." + name_col).alias(name_col), F.col("_item." + value_col).alias(value_col))
 
 
-def distinct_value_counts(df: DataFrame, group_cols: list[str], columns: dict[str, T.DataType]) -> DataFrame:
+def distinct_value_counts(df: DataFrame, group_cols: list[str], columns: dict[str, T.DataType],
+                          nan_is_value: bool = False) -> DataFrame:
     """Exact distinct non-missing values per group and column, in one pass over the rows.
 
     Rows are melted to (group, column, value) and de-duplicated map-side
     before the shuffle, instead of one ``count_distinct`` per column (which
     Spark expands into one copy of every row per column). Columns with no
-    present value get 0.
+    present value get 0. NaN is missing unless ``nan_is_value``.
     """
-    items = [(c, string_key(F.col(c), t)) for c, t in columns.items()]
+    items = [(c, string_key(F.col(c), t, nan_is_value)) for c, t in columns.items()]
     melted = _melt(df, group_cols, items, "column_name", "_v").filter(F.col("_v").isNotNull())
     counts = (melted.distinct().groupBy(*group_cols, "column_name")
               .agg(F.count(F.lit(1)).alias("n_distinct")))
@@ -56,8 +57,11 @@ def distinct_value_counts(df: DataFrame, group_cols: list[str], columns: dict[st
 
 
 def categorical_flags(df: DataFrame, group_cols: list[str], columns: dict[str, T.DataType]) -> DataFrame:
-    """Which columns are categorical: text always; integers with distinct < 5% of rows (strict)."""
-    counts = distinct_value_counts(df, group_cols, columns)
+    """Which columns are categorical: text always; integers with distinct < 5% of rows (strict).
+
+    ``n_distinct`` counts distinct non-null values; NaN is a value here.
+    """
+    counts = distinct_value_counts(df, group_cols, columns, nan_is_value=True)
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     text = [c for c, t in columns.items() if isinstance(t, T.StringType)]
     ints = [c for c, t in columns.items() if isinstance(t, INTEGER_TYPES)]
@@ -494,7 +498,7 @@ FROM m JOIN lv ON m.fold = lv.fold AND m.column_name = lv.column_name
 INFER_CATEGORICALS_SQL = _DEDUPED + """, t AS (SELECT * FROM r WHERE split = 'train'),
 n AS (SELECT fold, count(*) AS n FROM t GROUP BY fold),
 d AS (""" + "\nUNION ALL\n".join(
-    f"SELECT fold, '{c}' AS column_name, count(DISTINCT {_nan_null(c) if c in tb.RENTAL_REAL else c}) AS n_distinct "
+    f"SELECT fold, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct "
     f"FROM t GROUP BY fold" for c in tb.RENTAL_FEATURES) + """)
 SELECT d.fold, d.column_name, d.n_distinct,
        CASE WHEN d.column_name IN ('season', 'year', 'holiday', 'workingday', 'weather') THEN true

@@ -3,9 +3,8 @@
 A fold store keeps every fold's ``X_train``, ``X_test``, ``y_train`` and
 ``y_test`` as rows of flat tables: ``fold`` and ``split`` name the file a row
 came from and ``row_index`` is its position there. A position that appears
-twice was delivered twice, so identical repeats collapse on that key alone:
-a cheap hash aggregate with map-side combining instead of comparing every
-column.
+twice was delivered twice as a whole copy, so repeats collapse with one hash
+aggregate that combines map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -103,8 +102,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, tolerant: bool =
 
 
 def distinct_positions(df: DataFrame, key: list[str] = POSITION) -> DataFrame:
-    """One row per key: rows that agree on the key are whole copies, so any one stands for all."""
-    return df.dropDuplicates(key)
+    """One row per key: rows that agree on the key are whole copies, so any one stands for all.
+
+    Whole-row ``distinct`` plans a hash aggregate that combines map-side;
+    de-duplicating on the key alone would carry the other columns through a
+    sort-based ``first()`` aggregate. Tables with map or array columns, which
+    cannot be grouped on, fall back to the key.
+    """
+    if any(isinstance(f.dataType, (T.MapType, T.ArrayType)) for f in df.schema.fields):
+        return df.dropDuplicates(key)
+    return df.distinct()
 
 
 def rental_features(spark: SparkSession, tables_dir: str, tolerant: bool = False) -> DataFrame:
