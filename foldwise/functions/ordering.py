@@ -70,25 +70,29 @@ def fill_forward_backward(df: DataFrame, group_cols: list[str], order_col: str,
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
     keyed = df.withColumn("_bucket", bucket)
     part = group_cols + ["_bucket"]
+    # both passes use growing frames (unbounded preceding to the current row), which Spark updates row by
+    # row; the backward pass runs over the reversed order instead of a frame that ends at unbounded following
     upto = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = (Window.partitionBy(*part).orderBy(F.col(order_col).desc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = keyed
     for c in value_cols:
         local = (local
                  .withColumn("_ff_" + c, F.last(c, ignorenulls=True).over(upto))
-                 .withColumn("_bf_" + c, F.first(c, ignorenulls=True).over(after)))
+                 .withColumn("_bf_" + c, F.last(c, ignorenulls=True).over(after)))
 
     edges = keyed.groupBy(*part).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias("_last_" + c) for c in value_cols],
         *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias("_first_" + c) for c in value_cols],
     )
     before_b = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    after_b = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    after_b = Window.partitionBy(*group_cols).orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     carries = edges
     for c in value_cols:
         carries = (carries
                    .withColumn("_cin_" + c, F.last("_last_" + c, ignorenulls=True).over(before_b))
-                   .withColumn("_cout_" + c, F.first("_first_" + c, ignorenulls=True).over(after_b)))
+                   .withColumn("_cout_" + c, F.last("_first_" + c, ignorenulls=True).over(after_b)))
     carries = carries.select(*part, *[x for c in value_cols for x in ("_cin_" + c, "_cout_" + c)])
 
     filled = local.join(carries, on=part, how="left")

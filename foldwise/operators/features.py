@@ -11,6 +11,7 @@ set of features differs from fold to fold.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from foldwise.functions.columns import (FLOAT_TYPES, INTEGER_TYPES, assert_true, is_missing,
                                         nan_to_null, string_key, utc_parts)
 from foldwise.functions.ordering import fill_forward_backward, rank_within
+from foldwise.session import checkpoint_root
 from foldwise.sources import tables as tb
 
 DATETIME_PARTS = ["year", "month", "day", "hour", "weekday"]
@@ -156,6 +158,36 @@ def _engineer_candidates(rows: DataFrame, session_tz: str) -> tuple[list[str], D
     return names, with_parts
 
 
+def fit_tree_features(train: DataFrame, names: list[str], raw_types: dict[str, T.DataType]
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fitted state of the tree feature preparation, per fold, from the training rows.
+
+    Returns ``state`` (fold, feature, is_categorical, kept), ``vocab`` (fold,
+    feature, vkey, code) and ``nulls`` (fold, feature, had_null). One
+    distinct-count pass serves both the categorical rule (text columns, and
+    integers with few values) and the constant-column rule; the three small
+    tables are checkpointed so applying them never refits.
+    """
+    types = _dtypes(train, names)
+    cat_candidates = {c: t for c, t in raw_types.items() if isinstance(t, (T.StringType,) + INTEGER_TYPES)}
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = distinct_value_counts(train, ["fold"], types)
+    sizes = train.groupBy("fold").agg(F.count(F.lit(1)).alias("_n"))
+    text = [c for c, t in cat_candidates.items() if isinstance(t, T.StringType)]
+    ints = [c for c, t in cat_candidates.items() if isinstance(t, INTEGER_TYPES)]
+    feature = F.col("column_name")
+    is_cat = ((feature.isin(text) if text else F.lit(False))
+              | ((feature.isin(ints) if ints else F.lit(False)) & (F.col("n_distinct") < CATEGORICAL_SHARE * F.col("_n"))))
+    state = counts.join(sizes, on="fold").select(
+        "fold", feature.alias("feature"), is_cat.alias("is_categorical"), (F.col("n_distinct") > 1).alias("kept"))
+    vocab = vocabulary(train, ["fold"], cat_candidates).withColumnRenamed("column_name", "feature")
+    nulls = _null_seen(train, ["fold"], list(cat_candidates)).withColumnRenamed("column_name", "feature")
+    checkpoint_root(train.sparkSession)
+    fitted = tuple(df.checkpoint(eager=True) for df in (state, vocab, nulls))
+    train.unpersist()
+    return fitted
+
+
 def engineered_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate engineered feature of every rental row, per-fold fitted.
 
@@ -165,19 +197,10 @@ def engineered_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = tb.rental_features(spark, tables_dir)
     names, wide = _engineer_candidates(rows, spark.conf.get("spark.sql.session.timeZone"))
-    train = wide.filter(F.col("split") == "train")
+    raw_types = _dtypes(rows, tb.RENTAL_FEATURES)
+    state, vocab, nulls = fit_tree_features(wide.filter(F.col("split") == "train"), names, raw_types)
     types = _dtypes(wide, names)
-    raw_types = {c: t for c, t in _dtypes(rows, tb.RENTAL_FEATURES).items()}
-    cat_candidates = {c: t for c, t in raw_types.items() if isinstance(t, (T.StringType,) + INTEGER_TYPES)}
-
-    flags = categorical_flags(train, ["fold"], cat_candidates).select("fold", "column_name", "is_categorical")
-    constant = distinct_value_counts(train, ["fold"], types).select(
-        "fold", F.col("column_name").alias("feature"), (F.col("n_distinct") > 1).alias("kept"))
-    state = (constant.join(flags.withColumnRenamed("column_name", "feature"), on=["fold", "feature"], how="left")
-             .withColumn("is_categorical", F.coalesce("is_categorical", F.lit(False))))
-
-    vocab = vocabulary(train, ["fold"], cat_candidates).withColumnRenamed("column_name", "feature")
-    nulls = _null_seen(train, ["fold"], list(cat_candidates)).withColumnRenamed("column_name", "feature")
+    cat_candidates = {c for c, t in raw_types.items() if isinstance(t, (T.StringType,) + INTEGER_TYPES)}
 
     items = []
     for i, c in enumerate(names):
@@ -189,9 +212,10 @@ def engineered_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     melted = _melt(wide, tb.POSITION, items, "feature", "_cell").select(
         *tb.POSITION, "feature", "_cell.ord", "_cell.vkey", "_cell.num")
 
-    joined = (melted.join(state, on=["fold", "feature"], how="inner")
+    # state and nulls hold one row per (fold, feature): a size bound by construction
+    joined = (melted.join(F.broadcast(state), on=["fold", "feature"], how="inner")
               .join(vocab, on=["fold", "feature", "vkey"], how="left")
-              .join(nulls, on=["fold", "feature"], how="left"))
+              .join(F.broadcast(nulls), on=["fold", "feature"], how="left"))
     coded = (F.when(F.col("vkey").isNull(), F.when(F.col("had_null"), F.lit(None)).otherwise(F.lit(-1)))
              .otherwise(F.coalesce(F.col("code"), F.lit(-1)))).cast("double")
     value = F.when(F.col("is_categorical"), coded).otherwise(F.col("num"))

@@ -23,9 +23,9 @@ ENSEMBLE = en.EnsembleBudget(n_replicates=8, fraction=0.8, trees=Budget(n_trials
 
 
 def early_stopped_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full stopping rule (up to 1,000 rounds, patience 100) at learning rate 0.3, depth 5."""
+    """Full stopping rule (up to 1,000 rounds, patience 100) at learning rate 0.5, depth 8, which stalls early."""
     return tr.early_stopped_boosting(spark, tables_dir, max_rounds=1000, patience=100,
-                                     params={"learning_rate": 0.3, "max_depth": 5})
+                                     params={"learning_rate": 0.5, "max_depth": 8})
 
 
 def tune_gbt_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:

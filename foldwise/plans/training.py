@@ -14,16 +14,14 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldwise.functions.columns import r2_aggregates, r2_from_aggregates
 from foldwise.functions.ordering import rank_within
 from foldwise.operators.logs import append_metrics
 from foldwise.operators.sampling import holdout_frame, kfold_frame
 from foldwise.plans import models as md
-from foldwise.plans.tuning import (Budget, best_round, cv_boosted, cv_predictions, draw_params, parallel, r2_of,
-                                   variance)
-from foldwise.session import checkpoint_root, work_path
+from foldwise.plans.tuning import Budget, best_round, cv_boosted, cv_predictions, draw_params, parallel, r2_of
+from foldwise.session import work_path
 from foldwise.sources import tables as tb
 
 KEY = ["fold", "row_index"]
