@@ -20,6 +20,9 @@ TREES = Budget(n_trials=1, k_folds=5, max_rounds=15, patience=5, parallelism=8)
 ENSEMBLE = en.EnsembleBudget(n_replicates=8, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=15,
                                                                          patience=5, parallelism=8),
                              network_folds=10, network_trials=1, network_epochs=10, parallelism=8)
+SCORING_ENSEMBLE = en.EnsembleBudget(n_replicates=4, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=10,
+                                                                                 patience=3, parallelism=8),
+                                     network_folds=3, network_trials=1, network_epochs=10, parallelism=8)
 
 
 def early_stopped_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def train_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.tune_bagging(spark, tables_dir, n_trials=7)
+    return tr.tune_bagging(spark, tables_dir, n_trials=7, search_trees=3, search_depth=6)
 
 
 def train_nested_cv_network(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +72,8 @@ def train_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.predict_weighted_ensemble(spark, tables_dir, fold=10, budget=ENSEMBLE)
+    return en.predict_weighted_ensemble(spark, tables_dir, fold=10, budget=SCORING_ENSEMBLE)
 
 
 def fit_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.fit_predict(spark, tables_dir, budget=ENSEMBLE)
+    return en.fit_predict(spark, tables_dir, budget=SCORING_ENSEMBLE)

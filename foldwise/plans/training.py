@@ -337,7 +337,7 @@ def replicate_draws(indexed: DataFrame, n: int, replicates: list[int], fraction:
 
 
 def bag(prepared: DataFrame, n: int, replicates: list[int], fraction: float, seed: int,
-        parallelism: int = 8, num_trees: int = 10) -> tuple[list, DataFrame, DataFrame]:
+        parallelism: int = 8, num_trees: int = 10, max_depth: int = 10) -> tuple[list, DataFrame, DataFrame]:
     """Fit one member per replicate on its draws (multiplicity as weight) and predict its out-of-bag rows.
 
     ``prepared`` holds ``_ordinal``, ``fold``, ``row_index``, ``features`` and
@@ -350,7 +350,8 @@ def bag(prepared: DataFrame, n: int, replicates: list[int], fraction: float, see
     def one(r):
         mine = draws.filter(F.col("replicate") == r)
         train = prepared.join(mine, on="_ordinal", how="inner")
-        learner = md.base_regressor(seed + r, num_trees=num_trees, weight_col="multiplicity").fit(train)
+        learner = md.base_regressor(seed + r, num_trees=num_trees, max_depth=max_depth,
+                                    weight_col="multiplicity").fit(train)
         oob = prepared.join(mine, on="_ordinal", how="left_anti")
         return learner, learner.transform(oob).select(
             F.lit(r).alias("replicate"), "fold", "row_index", "label", "prediction")
@@ -452,12 +453,15 @@ def _should_prune(curve: list[float], completed: list[list[float]], min_complete
 
 
 def tune_bagging(spark: SparkSession, tables_dir: str, n_trials: int = 30, seed: int = 42, min_complete: int = 5,
-                 parallelism: int = 8, out_dir: str | None = None) -> DataFrame:
+                 parallelism: int = 8, search_trees: int = 10, search_depth: int = 10,
+                 out_dir: str | None = None) -> DataFrame:
     """Search bagging settings by out-of-bag R² with median pruning between replicates; retrain the best.
 
     Replicates of a trial are fitted in parallel batches; after each batch
     the running curve is checked against the median of completed trials at
-    the same step, exactly as if replicates ran one by one.
+    the same step, exactly as if replicates ran one by one. ``search_trees``
+    and ``search_depth`` size the members fitted during the search; the best
+    trial is retrained with full-size members.
     """
     rows, prep, indexed, n = _prepared_rental(spark, tables_dir)
     results, completed = [], []
@@ -469,7 +473,7 @@ def tune_bagging(spark: SparkSession, tables_dir: str, n_trials: int = 30, seed:
         oobs = []
         while done < n_boot and pruned_at is None:
             batch = list(range(done + 1, min(done + parallelism, n_boot) + 1))
-            _, oob, _ = bag(indexed, n, batch, frac, seed + t, parallelism)
+            _, oob, _ = bag(indexed, n, batch, frac, seed + t, parallelism, search_trees, search_depth)
             oobs.append(oob)
             so_far = oobs[0]
             for o in oobs[1:]:
