@@ -586,3 +586,23 @@ SELECT m.fold, m.split, m.row_index, m.column_name || '_' || coalesce(lv.level,
        (CASE WHEN lv.level IS NULL THEN (m.val IS NULL)::INT ELSE coalesce((m.val = lv.level)::INT, 0) END)::DOUBLE
 FROM m JOIN lv ON m.fold = lv.fold AND m.column_name = lv.column_name
 """
+
+_ORDINAL_CANDIDATES = tb.RENTAL_TEXT + tb.RENTAL_INTEGER
+
+ORDINAL_ENCODE_SQL = _DEDUPED + """,
+m AS (""" + "\nUNION ALL\n".join(
+    f"SELECT fold, split, row_index, '{c}' AS column_name, {c}::VARCHAR AS v, "
+    f"{c if c in tb.RENTAL_INTEGER else 'NULL'}::BIGINT AS iv FROM r" for c in _ORDINAL_CANDIDATES) + """),
+n AS (SELECT fold, count(*) AS n FROM r WHERE split = 'train' GROUP BY fold),
+d AS (SELECT fold, column_name, count(DISTINCT v) AS k FROM m WHERE split = 'train' GROUP BY fold, column_name),
+cat AS (SELECT d.fold, d.column_name FROM d JOIN n USING (fold)
+        WHERE d.column_name IN ('season', 'year', 'holiday', 'workingday', 'weather') OR d.k < 0.05 * n.n),
+vocab AS (SELECT fold, column_name, v, dense_rank() OVER (PARTITION BY fold, column_name ORDER BY iv, v) - 1 AS code
+          FROM (SELECT DISTINCT fold, column_name, v, iv FROM m WHERE split = 'train' AND v IS NOT NULL)),
+nul AS (SELECT fold, column_name, bool_or(v IS NULL) AS had_null FROM m WHERE split = 'train' GROUP BY ALL)
+SELECT m.fold, m.split, m.row_index, m.column_name,
+       (CASE WHEN m.v IS NULL THEN CASE WHEN nul.had_null THEN NULL ELSE -1 END
+             ELSE coalesce(vocab.code, -1) END)::BIGINT AS code
+FROM m JOIN cat USING (fold, column_name) JOIN nul USING (fold, column_name)
+LEFT JOIN vocab ON vocab.fold = m.fold AND vocab.column_name = m.column_name AND vocab.v = m.v
+"""

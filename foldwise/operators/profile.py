@@ -186,3 +186,15 @@ def approx_winsorize(spark: SparkSession, tables_dir: str, accuracy: int = QUANT
         F.count_if((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))).alias("n_clipped"))
     return long_bounds.join(clipped, on=["fold", "column_name"], how="left").select(
         "fold", "column_name", "lower", "upper", F.coalesce("n_clipped", F.lit(0)).alias("n_clipped"))
+
+
+DATASET_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT fold, split, row_index FROM rental_features),
+     j AS (SELECT r.*, t.count FROM r LEFT JOIN rental_targets t USING (fold, split, row_index)),
+     s AS (SELECT fold, split, count(*) AS n_rows, count(count) AS n_labelled, avg(count) AS label_mean
+           FROM j GROUP BY fold, split),
+     fq AS (SELECT fold, split, count AS v, count(*) AS c FROM j WHERE count IS NOT NULL GROUP BY ALL),
+     tp AS (SELECT fold, split, list(v ORDER BY c DESC, v ASC)[1:5] AS top FROM fq GROUP BY fold, split)
+SELECT s.fold, s.split, s.n_rows, s.n_labelled, s.label_mean, coalesce(tp.top, []::BIGINT[]) AS top_labels
+FROM s LEFT JOIN tp USING (fold, split)
+"""

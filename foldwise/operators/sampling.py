@@ -190,3 +190,17 @@ FROM j
 GROUP BY station_id, recorded_at, season, year, month, hour, holiday, workingday, weather, temp, feel_temp,
          humidity, windspeed, count
 """
+
+
+FOLD_LEAKAGE_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT ON (fold, split, row_index) * FROM rental_features),
+     t AS (SELECT * FROM r WHERE split = 'test'),
+     tr AS (SELECT * FROM r WHERE split = 'train'),
+     m AS (SELECT t.fold, t.row_index, coalesce(bool_or(tr.fold <> t.fold), false) AS other,
+                  coalesce(bool_or(tr.fold = t.fold), false) AS own
+           FROM t LEFT JOIN tr ON t.station_id IS NOT DISTINCT FROM tr.station_id AND t.recorded_at IS NOT DISTINCT FROM tr.recorded_at AND t.season IS NOT DISTINCT FROM tr.season AND t.year IS NOT DISTINCT FROM tr.year AND t.month IS NOT DISTINCT FROM tr.month AND t.hour IS NOT DISTINCT FROM tr.hour AND t.holiday IS NOT DISTINCT FROM tr.holiday AND t.workingday IS NOT DISTINCT FROM tr.workingday AND t.weather IS NOT DISTINCT FROM tr.weather AND t.temp IS NOT DISTINCT FROM tr.temp AND t.feel_temp IS NOT DISTINCT FROM tr.feel_temp AND t.humidity IS NOT DISTINCT FROM tr.humidity AND t.windspeed IS NOT DISTINCT FROM tr.windspeed
+           GROUP BY t.fold, t.row_index)
+SELECT fold, count(*) AS n_test, count(*) FILTER (WHERE other) AS n_in_other_train,
+       count(*) FILTER (WHERE own) AS n_in_own_train, count(*) FILTER (WHERE other) / count(*) AS share_other
+FROM m GROUP BY fold
+"""
