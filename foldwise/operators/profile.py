@@ -198,3 +198,69 @@ WITH r AS (SELECT DISTINCT fold, split, row_index FROM rental_features),
 SELECT s.fold, s.split, s.n_rows, s.n_labelled, s.label_mean, coalesce(tp.top, []::BIGINT[]) AS top_labels
 FROM s LEFT JOIN tp USING (fold, split)
 """
+
+
+def _store_columns() -> dict[str, list[tuple[str, str]]]:
+    """Column names and SQL type names of the three fold stores."""
+    rental = [(f.name, f.dataType.simpleString()) for f in tb.RENTAL_FEATURES_SCHEMA.fields]
+    house = [(f.name, f.dataType.simpleString()) for f in tb.HOUSE_SCHEMA.fields]
+    material = ([("fold", "int"), ("split", "string"), ("row_index", "bigint"), ("number_of_elements", "bigint")]
+                + [(c, "double") for c in tb.MATERIAL_FEATURES[1:]] + [(tb.MATERIAL_LABEL, "double")])
+    return {"rental_features": rental, "house_listings": house, "material_samples": material}
+
+
+def _q(c: str) -> str:
+    return '"' + c + '"'
+
+
+def _distinct_sql(c: str, dtype: str, nan_is_value: bool) -> str:
+    if dtype == "double" and not nan_is_value:
+        return f"count(DISTINCT CASE WHEN {_q(c)}::VARCHAR = 'nan' THEN NULL ELSE {_q(c)} END)"
+    return f"count(DISTINCT {_q(c)})"
+
+
+def _missing_sql(c: str, dtype: str) -> str:
+    extra = f" OR {_q(c)}::VARCHAR = 'nan'" if dtype == "double" else ""
+    return f"count(*) FILTER (WHERE {_q(c)} IS NULL{extra})"
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for table, cols in _store_columns().items():
+        for c, dtype in cols:
+            cat = "true" if dtype == "string" else (
+                f"{_distinct_sql(c, dtype, False)} < 0.05 * count(*)" if dtype in ("int", "bigint") else "false")
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{dtype}' AS data_type, "
+                         f"count(*) AS n_rows, {_missing_sql(c, dtype)} AS n_missing, "
+                         f"{_distinct_sql(c, dtype, False)} AS n_distinct, {cat} AS is_categorical FROM {table}")
+    return ("WITH p AS (" + "\nUNION ALL\n".join(parts) + """),
+t AS (SELECT table_name, avg(is_categorical::INT) AS cat_share, max(n_distinct) AS max_distinct
+      FROM p GROUP BY table_name)
+SELECT p.*, t.cat_share, t.max_distinct FROM p JOIN t USING (table_name)
+""")
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
+def _route_model_sql() -> str:
+    sources = {"rental": ("(SELECT DISTINCT * FROM rental_features)", "rental_features", None),
+               "house": ("house_listings", "house_listings", tb.HOUSE_LABEL),
+               "material": ("material_samples", "material_samples", tb.MATERIAL_LABEL)}
+    parts = []
+    for dataset, (src, table, label) in sources.items():
+        for c, dtype in _store_columns()[table]:
+            if c in tb.POSITION or c == label:
+                continue
+            k = _distinct_sql(c, dtype, True)
+            cat = "true" if dtype == "string" else (f"{k} < 0.05 * count(*)" if dtype in ("int", "bigint") else "false")
+            parts.append(f"SELECT '{dataset}' AS dataset, fold, {k} AS k, {cat} AS is_cat "
+                         f"FROM {src} WHERE split = 'train' GROUP BY fold")
+    return ("WITH p AS (" + "\nUNION ALL\n".join(parts) + """)
+SELECT dataset, fold, avg(is_cat::INT) AS cat_share, max(k) AS max_distinct,
+       CASE WHEN avg(is_cat::INT) > 0.3 OR max(k) > 50 THEN 'catboost' ELSE 'lightgbm' END AS first_family
+FROM p GROUP BY dataset, fold
+""")
+
+
+ROUTE_MODEL_SQL = _route_model_sql()

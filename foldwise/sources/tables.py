@@ -26,6 +26,13 @@ HOUSE_FEATURES = ["city", "area", "rooms", "bathroom", "parking_spaces", "animal
 HOUSE_LABEL = "total_brl"
 MATERIAL_LABEL = "critical_temp"
 
+# the material store's 80 element statistics: ten statistics of each of eight element properties
+MATERIAL_PROPERTIES = ["atomic_mass", "fie", "atomic_radius", "Density", "ElectronAffinity", "FusionHeat",
+                       "ThermalConductivity", "Valence"]
+MATERIAL_STATISTICS = ["mean", "wtd_mean", "gmean", "wtd_gmean", "entropy", "wtd_entropy", "range", "wtd_range",
+                       "std", "wtd_std"]
+MATERIAL_FEATURES = ["number_of_elements"] + [f"{s}_{p}" for p in MATERIAL_PROPERTIES for s in MATERIAL_STATISTICS]
+
 PREDICTION_KEY = ["run_id", "member", "fold", "split", "row_index"]
 TRIAL_KEY = ["study_id", "trial_number"]
 
