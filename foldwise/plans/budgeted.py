@@ -26,9 +26,13 @@ SCORING_ENSEMBLE = en.EnsembleBudget(n_replicates=4, fraction=0.8, trees=Budget(
 
 
 def early_stopped_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full stopping rule (up to 1,000 rounds, patience 100) at learning rate 0.5, depth 8, which stalls early."""
-    return tr.early_stopped_boosting(spark, tables_dir, max_rounds=1000, patience=100,
-                                     params={"learning_rate": 0.5, "max_depth": 8})
+    """The stopping rule with patience 100, capped at 150 rounds (learning rate 0.3, depth 4).
+
+    On overlapping folds the holdout shares records with the training rows,
+    so its loss keeps falling and the full rule would grow all 1,000 rounds.
+    """
+    return tr.early_stopped_boosting(spark, tables_dir, max_rounds=150, patience=100,
+                                     params={"learning_rate": 0.3, "max_depth": 4})
 
 
 def tune_gbt_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
