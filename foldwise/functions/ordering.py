@@ -101,3 +101,24 @@ def fill_forward_backward(df: DataFrame, group_cols: list[str], order_col: str,
             c, F.coalesce(F.col(c), F.col("_ff_" + c), F.col("_cin_" + c),
                           F.col("_bf_" + c), F.col("_cout_" + c), F.lit(default)))
     return filled.select(*df.columns)
+
+
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
+def rank_checked(df: DataFrame, group_cols: list[str], order: list[Column | str], rank_col: str = "rank",
+                 limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+    """:func:`rank_within`, or a plain window when every group is known to be small.
+
+    The largest group is counted first (one small aggregate). Groups of at
+    most ``limit`` rows fit one task comfortably, so a window partitioned by
+    the group ranks them without range sampling or a checkpoint; larger
+    groups take the distributed path. Ungrouped input always does.
+    """
+    if group_cols:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+        if largest <= limit:
+            order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+            w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+            return df.withColumn(rank_col, F.row_number().over(w) - 1)
+    return rank_within(df, group_cols, order, rank_col)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from foldwise.functions.columns import (FLOAT_TYPES, INTEGER_TYPES, assert_true, is_missing,
                                         nan_to_null, string_key, utc_parts)
-from foldwise.functions.ordering import fill_forward_backward, rank_within
+from foldwise.functions.ordering import fill_forward_backward, rank_checked
 from foldwise.session import checkpoint_root
 from foldwise.sources import tables as tb
 
@@ -89,13 +89,14 @@ def vocabulary(train: DataFrame, group_cols: list[str], columns: dict[str, T.Dat
     """Sorted distinct non-null training values per group and column with their 0-based rank.
 
     Integers rank numerically and text by code point. Ranks come from
-    :func:`rank_within`, so a large vocabulary is ranked by many tasks.
+    :func:`rank_checked`: a window when every vocabulary is known to be
+    small, else ranges that many tasks rank together.
     """
     items = [(c, F.col(c).cast("string")) for c in columns]
     melted = _melt(train, group_cols, items, "column_name", "vkey").filter(F.col("vkey").isNotNull()).distinct()
     ints = [c for c, t in columns.items() if isinstance(t, INTEGER_TYPES)]
     numeric_order = F.when(F.col("column_name").isin(ints), F.col("vkey").cast("bigint")) if ints else F.lit(None)
-    ranked = rank_within(melted.withColumn("_ival", numeric_order), group_cols + ["column_name"],
+    ranked = rank_checked(melted.withColumn("_ival", numeric_order), group_cols + ["column_name"],
                          [F.col("_ival"), F.col("vkey")], rank_col="code")
     return ranked.drop("_ival")
 
@@ -388,7 +389,7 @@ def one_hot_drop_first(spark: SparkSession, tables_dir: str, column: str = "weat
     """Indicators for a text column without its first training level; null or unseen gives all zeros."""
     rows = tb.rental_features(spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
-    levels = rank_within(_text_levels(train, [column], ["fold"]), ["fold", "column_name"], [F.col("level")])
+    levels = rank_checked(_text_levels(train, [column], ["fold"]), ["fold", "column_name"], [F.col("level")])
     kept = levels.filter(F.col("rank") > 0).drop("rank")
     return one_hot_long(rows, kept, [column], with_missing=False)
 
