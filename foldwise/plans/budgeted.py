@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.plans import ensemble as en
 from foldwise.plans import training as tr
 from foldwise.plans.tuning import Budget
+from foldwise.session import work_path
+from foldwise.streaming.keyed import path_exists
+
+# models this process saved, by (kind, tables folder): scoring jobs load them instead of training again
+_SAVED: dict[tuple[str, str], str] = {}
+
+
+def _saved(spark: SparkSession, kind: str, tables_dir: str) -> str | None:
+    path = _SAVED.get((kind, tables_dir))
+    return path if path and path_exists(spark, f"{path}/manifest") else None
 
 SEARCH = Budget(n_trials=2, k_folds=10, max_rounds=10, patience=3, parallelism=8)
 TREES = Budget(n_trials=1, k_folds=5, max_rounds=15, patience=5, parallelism=8)
@@ -52,11 +62,18 @@ def param_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_tree_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.train_tree_models(spark, tables_dir, TREES)
+    scores, path = tr.train_tree_models_job(spark, tables_dir, TREES)
+    _SAVED[("trees", tables_dir)] = path
+    return scores
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.evaluate_saved_model(spark, tables_dir, budget=TREES)
+    """Evaluate the trees-only model saved for these tables, training one first if none was saved."""
+    path = _saved(spark, "trees", tables_dir)
+    if path is None:
+        _, path = tr.train_tree_models_job(spark, tables_dir, TREES)
+        _SAVED[("trees", tables_dir)] = path
+    return tr.evaluate_saved_model(spark, tables_dir, model_path=path)
 
 
 def train_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,11 +89,16 @@ def train_nested_cv_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.train_weighted_ensemble(spark, tables_dir, ENSEMBLE)
+    out_dir = work_path(spark, "weighted-ensemble")
+    scores = en.train_weighted_ensemble(spark, tables_dir, ENSEMBLE, out_dir=out_dir)
+    _SAVED[("ensemble", tables_dir)] = f"{out_dir}/model"
+    return scores
 
 
 def predict_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return en.predict_weighted_ensemble(spark, tables_dir, fold=10, budget=SCORING_ENSEMBLE)
+    """Score fold 10 with the weighted ensemble saved for these tables, training one first if none was saved."""
+    return en.predict_weighted_ensemble(spark, tables_dir, model_path=_saved(spark, "ensemble", tables_dir),
+                                        fold=10, budget=SCORING_ENSEMBLE)
 
 
 def fit_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
