@@ -138,9 +138,17 @@ def material_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "material_samples")
 
 
-def model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Member predictions, one per (run, member, position): retried writes repeat rows whole."""
-    return distinct_positions(read_table(spark, tables_dir, "model_predictions"), PREDICTION_KEY)
+PREDICTION_COLUMNS = ["run_id", "family", "member", "replicate", "fold", "split", "row_index", "prediction"]
+
+
+def model_predictions(spark: SparkSession, tables_dir: str, columns: list[str] = PREDICTION_COLUMNS) -> DataFrame:
+    """Member predictions, one per (run, member, position): retried writes repeat rows whole.
+
+    Only ``columns`` are read (the saved-member path and scoring time are left
+    in storage unless asked for); rows equal on the key are copies, so the
+    projection de-duplicates the same way as the whole row.
+    """
+    return distinct_positions(read_table(spark, tables_dir, "model_predictions").select(*columns), PREDICTION_KEY)
 
 
 def run_scalars(spark: SparkSession, tables_dir: str) -> DataFrame:
