@@ -106,8 +106,8 @@ def early_stopped_boosting(spark: SparkSession, tables_dir: str, max_rounds: int
     rows = rental_training_rows(spark, tables_dir)
     split = holdout_frame(rows, KEY, 0.10, seed)
     train, valid = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "holdout")
-    prep, (xt, xv) = _prepare(train, valid)
-    curve, best, stop = grow_until_stalled(xt, xv, params, max_rounds, patience, seed=seed)
+    _, (xt, xv) = _prepare(train, valid)
+    curve, best, _ = grow_until_stalled(xt, xv, params, max_rounds, patience, seed=seed)
     out_dir = out_dir or work_path(spark, "early-stopped-boosting")
     final = Pipeline(stages=md.tree_prep_stages(_features_of(rows)) + [md.gbt(params, best, seed)]).fit(rows)
     final.write().save(f"{out_dir}/model")
