@@ -29,10 +29,10 @@ SEARCH = Budget(n_trials=2, k_folds=10, max_rounds=10, patience=3, parallelism=8
 TREES = Budget(n_trials=1, k_folds=5, max_rounds=15, patience=5, parallelism=8)
 ENSEMBLE = en.EnsembleBudget(n_replicates=8, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=15,
                                                                          patience=5, parallelism=8),
-                             network_folds=10, network_trials=1, network_epochs=10, parallelism=8)
+                             network_folds=10, network_trials=1, network_epochs=50, parallelism=8)
 SCORING_ENSEMBLE = en.EnsembleBudget(n_replicates=4, fraction=0.8, trees=Budget(n_trials=1, k_folds=3, max_rounds=10,
                                                                                  patience=3, parallelism=8),
-                                     network_folds=3, network_trials=1, network_epochs=10, parallelism=8)
+                                     network_folds=3, network_trials=1, network_epochs=50, parallelism=8)
 
 
 def early_stopped_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def tune_bagging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_nested_cv_network(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.train_nested_cv_network(spark, tables_dir, k=10, n_trials=2, epochs=10)
+    return tr.train_nested_cv_network(spark, tables_dir, k=10, n_trials=2, epochs=50)
 
 
 def train_weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
