@@ -23,7 +23,11 @@ from foldwise.llm.stored import components, stored
 from foldwise.llm.words import grouped, mix, normalised, shingle_sets
 
 #: Each class of set sizes reaches to this multiple of the one before.
-CLASS_GROWTH = 1.3
+CLASS_GROWTH = 1.2
+#: Column blocks beyond those that differences can touch, as a share of them.
+SPARE = 0.5
+#: So many of the commonest n-grams are kept out of column blocks, as they say least about what is alike.
+COMMON = 1 << 18
 #: Rows of one side of a matrix product; a larger cluster is dealt out as pairs of such blocks.
 BLOCK_ROWS = 512
 #: Columns of one step of a matrix product.
@@ -40,40 +44,72 @@ def _size_classes() -> list[int]:
 _TOPS = np.array(_size_classes())
 
 
-def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+def block_keys(grams: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Keys of a sorted n-gram set; sets with a Jaccard similarity of `percent` or more share a key or are equal.
 
-    Let two such sets differ, the larger one having n n-grams. They differ in
-    at most d = 2n(100-percent)/(100+percent) n-grams. With d + 1 + spare ranges
-    of hashes, at least 1 + spare ranges hold the same n-grams in both, and each
-    non-empty range gives a key. If all those are empty, both sets have more
-    than `spare` empty ranges, and such sets also give their lowest n-grams as
-    keys: as many as can't all be missing from the other set. The ranges depend
-    on n's size class, so a set gives keys for each class that the larger set
-    may be in.
+    `common` are n-grams to leave aside, sorted, with their `counts`; which ones
+    they are changes how many sets meet, not whether similar ones do.
+
+    Let two such sets differ, the larger one having n n-grams. They differ in at
+    most d = 2n(100-percent)/(100+percent) n-grams. Cut the range of hashes into
+    r > d blocks: at least r - d blocks hold the same n-grams in both. Of these,
+    r - d - e have any, where e is the smaller number of empty blocks. If that is
+    positive, both sets' first d + 1 blocks, in any order that depends on their
+    content alone, have one in common. The blocks with most n-grams come first,
+    as unrelated sets hardly agree on those. If it isn't, both sets have r - d
+    empty blocks or more. Such a set also gives its rarest n-grams as keys: as
+    many as can't all be missing from the other set. The blocks depend on n's
+    size class, so a set gives keys for each class that the larger set may be in.
     """
     n = len(grams)
     if not n:
         return grams
     keys = []
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams + np.uint64(1)))])
+    at = np.minimum(np.searchsorted(common, grams), len(common) - 1) if len(common) else np.zeros(n, int)
+    often = common[at] == grams if len(common) else np.zeros(n, bool)
+    rare = grams[~often]
+    lowest = None
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(rare + np.uint64(1)))])
     for c in range(np.searchsorted(_TOPS, n), np.searchsorted(_TOPS, 100 * n // percent) + 1):
         most = int(2 * _TOPS[c] * (100 - percent) // (100 + percent))
         if not most:
             continue
-        spare = 1 + most // 12
-        ranges = most + 1 + spare
-        cut = np.searchsorted(grams, (np.arange(ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64))
-        cut = np.append(cut, n)
-        full = np.flatnonzero(cut[1:] > cut[:-1])
-        keys.append(mix(total[cut[full + 1]] - total[cut[full]] + mix(full.astype(np.uint64) + np.uint64(c << 40))))
-        if ranges - len(full) > spare:
-            lowest = n - (percent * n + 99) // 100 + 1
-            keys.append(mix(grams[:lowest] + np.uint64(c + 1)))
+        ranges = most + 1 + int(SPARE * most)
+        cut = np.searchsorted(rare, (np.arange(ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64))
+        held = np.diff(cut, append=len(rare))
+        full = np.flatnonzero(held)
+        key = mix(total[cut[full] + held[full]] - total[cut[full]] + mix(full.astype(np.uint64) + np.uint64(c << 40)))
+        order = (np.uint64(255) - np.minimum(held[full], 255).astype(np.uint64)) << np.uint64(56) | key >> np.uint64(8)
+        keys.append(key[np.argsort(order)[:most + 1]])
+        if len(full) <= most:
+            if lowest is None:
+                heavy = grams[often][np.argsort(counts[at[often]], kind="stable")]
+                lowest = np.concatenate([rare, heavy])[:n - (percent * n + 99) // 100 + 1]
+            keys.append(mix(lowest + np.uint64(c + 1)))
     return np.concatenate(keys) if keys else grams[:0]
 
 
-def _described(width: int, percent: int):
+def _often(width: int):
+    """N-grams that come in several texts of a batch, with the number of those texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(normalised(batch.column("text")), width))
+            gram, count = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
+            some = count > 3
+            yield pa.record_batch([pa.array(gram[some].view(np.int64)), pa.array(count[some])], names=["gram", "n"])
+    return run
+
+
+def _common(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The COMMON n-grams that come in most documents, sorted by hash, and their counts."""
+    top = docs.mapInArrow(_often(width), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")) \
+        .where("n >= 32").orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
+    gram, count = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(gram)
+    return gram[order], count[order]
+
+
+def _described(width: int, percent: int, common):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("whole", pa.int64()),
                         ("keys", pa.list_(pa.int64()))])
 
@@ -83,7 +119,7 @@ def _described(width: int, percent: int):
             for grams in shingle_sets(normalised(batch.column("text")), width):
                 sizes.append(len(grams))
                 whole.append(int(mix(np.sum(mix(grams), keepdims=True, dtype=np.uint64)).view(np.int64)[0]))
-                keys.append(block_keys(grams, percent).view(np.int64))
+                keys.append(block_keys(grams, percent, *common.value).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()),
@@ -192,7 +228,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     several times. Other columns of `docs` are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    each = stored(docs.mapInArrow(_described(width, percent), "doc_id long, n_shingles long, whole long, keys array<long>"),
+    common = docs.sparkSession.sparkContext.broadcast(_common(docs, width))
+    each = stored(docs.mapInArrow(_described(width, percent, common), "doc_id long, n_shingles long, whole long, keys array<long>"),
                   "ngram-sets")
     sets = each.where("doc_id is not null and n_shingles > 0")
     equal = sets.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
