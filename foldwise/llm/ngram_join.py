@@ -240,7 +240,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     size = cluster.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     placed = cluster.join(size, "root").select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"), "blocks")
-    rows = docs.join(placed, "doc_id").mapInArrow(_gram_sets(width), "doc_id long, cluster long, blocks int, grams binary")
+    # Both sides grow with the input, so neither is ever broadcast.
+    rows = docs.join(placed.hint("merge"), "doc_id").mapInArrow(_gram_sets(width), "doc_id long, cluster long, blocks int, grams binary")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),

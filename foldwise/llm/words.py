@@ -29,6 +29,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+_BYTE[10] = _BYTE[32]  # a text's ends are like any other end of a word
+
 _UP, _DOWN = powers(_STEP, 4 * RUN_BYTES), powers(_BACK, 4 * RUN_BYTES)
 
 
@@ -61,25 +63,33 @@ def runs(texts: list[bytes], most: int = RUN_BYTES) -> Iterator[list[bytes]]:
         yield run
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges [start, end) of `data`, equal for equal bytes."""
-    up, down = _powers_to(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:-1], out=total[1:])
-    return mix((total[end] - total[start]) * down[start])
+class Run:
+    """Some texts as one byte array: where their words are, and hashes of any part of it."""
+
+    def __init__(self, texts: list[bytes]):
+        self.data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+        cut = np.flatnonzero((self.data == 32) | (self.data == 10))
+        full = np.diff(cut) > 1
+        self.start, self.end = cut[:-1][full] + 1, cut[1:][full]
+        line = np.flatnonzero(self.data[cut] == 10)
+        #: Index of each text's first word, and of the end.
+        self.first = np.concatenate([[0], np.cumsum(full)])[line]
+        self._up, self._down = _powers_to(len(self.data) + 1)
+        self._total = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE[self.data] * self._up[:-1], out=self._total[1:])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the byte ranges [start, end), equal for equal bytes."""
+        return mix((self._total[end] - self._total[start]) * self._down[start])
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of normalised texts in order, and the first word's index of each text (and the end)."""
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for run in runs(texts):
-        data = np.frombuffer(b"\n" + b"\n".join(run) + b"\n", np.uint8)
-        cut = np.flatnonzero((data == 32) | (data == 10))
-        start, end = cut[:-1] + 1, cut[1:]
-        full = end > start
-        hashes.append(span_hashes(data, start[full], end[full]))
-        line = np.flatnonzero(data[cut] == 10)
-        counts.append(np.diff(np.concatenate([[0], np.cumsum(full)])[line]))
+    for texts_of_run in runs(texts):
+        run = Run(texts_of_run)
+        hashes.append(run.hashes(run.start, run.end))
+        counts.append(np.diff(run.first))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
