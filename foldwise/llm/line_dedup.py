@@ -165,8 +165,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     met = firsts.select(F.explode("halves").alias("key"), "place", "line").repartition("key").sortWithinPartitions("key") \
         .mapInArrow(_meeting, "place long, line int")
     asked = met.groupBy("place").agg(F.collect_set("line").alias("lines"))
-    near = packed.join(asked.hint("merge"), "place").select("place", "text", "lines") \
-        .mapInArrow(_neighbourhoods, "key long, gone int, place long, line int")
+    # This join and the last one read the same shuffled texts, as both use all their columns.
+    near = packed.join(asked.hint("merge"), "place").mapInArrow(_neighbourhoods, "key long, gone int, place long, line int")
     later = near.repartition("key").sortWithinPartitions("key", "gone", "place", "line").mapInArrow(_later, "place long, line int")
     kept = firsts.select("place", "line").join(later.distinct(), ["place", "line"], "left_anti") \
         .groupBy("place").agg(F.collect_list("line").alias("lines"))
