@@ -25,8 +25,7 @@ STEPS = 40
 
 def _tokens(text: Column) -> Column:
     """Number of words."""
-    words = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
-    return F.coalesce(F.when(text.rlike(r"\S"), F.size(words)), F.lit(0)).cast("long")
+    return F.coalesce(F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")), F.lit(0)).cast("long")
 
 
 def _weights(sizes: Column, exponent: Column) -> Column:
