@@ -23,7 +23,7 @@ from foldwise.llm.words import normalised, runs, word_hashes
 #: Bytes of the longest contexts.
 DEPTH = 5
 #: A context is kept if it comes before at least one in so many bytes, so there are at most so many of each length.
-CONTEXTS = 1 << 13
+CONTEXTS = 1 << 14
 #: A word is frequent if it is at least one in so many, so there are at most so many.
 FREQUENT = 1 << 20
 
@@ -88,13 +88,41 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - np.log(low)
 
 
-def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log probability that a Krichevsky-Trofimov estimator gives to so many zeros and ones."""
+def _decisions(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Zeros and ones of the 255 decisions that lead to bytes, from the bytes' counts; decision 0 is unused."""
+    tree = np.zeros((len(leaves), 512))
+    tree[:, 256:] = leaves
+    for j in range(255, 0, -1):  # decision j has the decisions 2j and 2j + 1 below it
+        tree[:, j] = tree[:, 2 * j] + tree[:, 2 * j + 1]
+    tree[:, :2] = 0
+    return tree[:, 0::2], tree[:, 1::2]
+
+
+def _explained(leaves: np.ndarray) -> np.ndarray:
+    """Log probability that Krichevsky-Trofimov estimators give to each decision's outcomes."""
+    zeros, ones = _decisions(leaves)
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def _next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+def _next_one(leaves: np.ndarray) -> np.ndarray:
+    """Estimated probability that the next outcome of each decision is a one."""
+    zeros, ones = _decisions(leaves)
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+def _byte_logs(one: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte, from that of a one at each decision."""
+    one = np.clip(one.astype(np.float64), 1e-9, 1 - 1e-9)
+    yes, no, byte = np.log10(one), np.log10(1 - one), np.arange(256)
+    return sum(np.where(byte >> (7 - k) & 1, yes[:, (256 + byte) >> (8 - k)], no[:, (256 + byte) >> (8 - k)]) for k in range(8))
+
+
+def _by_rows(compute, rows: np.ndarray, kind) -> np.ndarray:
+    """compute(rows) in slices, so that what it needs on the way stays small."""
+    out = np.empty(rows.shape, kind)
+    for k in range(0, len(rows), 1024):
+        out[k:k + 1024] = compute(rows[k:k + 1024])
+    return out
 
 
 class ContextTree:
@@ -105,54 +133,48 @@ class ContextTree:
     """
 
     def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, times: np.ndarray):
-        levels = []
+        names, leaves = [], []
         for d in range(DEPTH + 1):
             own = depth == d
-            names, row = np.unique(context[own], return_inverse=True)
-            if not d and not len(names):
-                names = np.zeros(1, np.int64)
-            tree = np.zeros((len(names), 512), np.float32)
-            np.add.at(tree, (row, 256 + byte[own]), times[own])
-            for j in range(255, 0, -1):  # decision j has the decisions 2j and 2j + 1 below it
-                tree[:, j] = tree[:, 2 * j] + tree[:, 2 * j + 1]
-            levels.append((names, tree[:, 0::2].astype(np.float64), tree[:, 1::2].astype(np.float64)))
-        size = [len(names) for names, _, _ in levels]
-        start = np.cumsum([0, *size])
+            found, row = np.unique(context[own], return_inverse=True)
+            names.append(found if d or len(found) else np.zeros(1, np.int64))
+            leaves.append(np.zeros((len(names[d]), 256), np.float32))
+            np.add.at(leaves[d], (row, byte[own]), times[own])
+        start = np.cumsum([0, *map(len, names)])
+        parent = [np.searchsorted(names[d - 1], names[d] & ((1 << 8 * (d - 1)) - 1)) if d else None for d in range(DEPTH + 1)]
         self.child = np.full((start[-1], 256), -1, np.int32)
-        below, mixes = None, []
+        for d in range(1, DEPTH + 1):
+            self.child[start[d - 1] + parent[d], names[d] >> 8 * (d - 1)] = start[d] + np.arange(len(names[d]))
+
+        def rest(d: int) -> np.ndarray:
+            """Counts of a level's contexts that no longer context has."""
+            left = leaves[d].copy()
+            if d < DEPTH:
+                np.subtract.at(left, parent[d + 1], leaves[d + 1])
+            return np.maximum(left, 0)
+
+        # From the longest contexts up: how much each one's own estimate counts against the longer ones'.
+        weights: list[np.ndarray] = [np.ones((len(n), 256), np.float32) for n in names]
+        below = np.zeros((0, 256))
         for d in range(DEPTH, -1, -1):
-            names, zeros, ones = levels[d]
-            alone = _estimate(zeros, ones)
-            rest_zeros, rest_ones, parts = zeros.copy(), ones.copy(), np.zeros_like(alone)
-            if below is not None and size[d + 1]:
-                deeper, child_zeros, child_ones = levels[d + 1]
-                parent = np.searchsorted(names, deeper & ((1 << 8 * d) - 1))
-                np.subtract.at(rest_zeros, parent, child_zeros)
-                np.subtract.at(rest_ones, parent, child_ones)
-                np.add.at(parts, parent, below)
-                self.child[start[d] + parent, deeper >> 8 * d] = start[d + 1] + np.arange(size[d + 1])
+            alone = _by_rows(_explained, leaves[d], np.float64)
             if d < DEPTH:
-                parts += _estimate(np.maximum(rest_zeros, 0), np.maximum(rest_ones, 0))
+                parts = _by_rows(_explained, rest(d), np.float64)
+                np.add.at(parts, parent[d + 1], below)
                 below = np.logaddexp(alone, parts) - np.log(2)
-                weight = np.exp(alone - np.log(2) - below).astype(np.float32)
+                weights[d] = np.exp(alone - np.log(2) - below).astype(np.float32)
             else:
-                below, weight = alone, np.ones_like(alone, np.float32)
-            mixes.append((weight, _next_one(zeros, ones), _next_one(np.maximum(rest_zeros, 0), np.maximum(rest_ones, 0))))
-            levels[d] = (names, zeros.astype(np.float32), ones.astype(np.float32))
+                below = alone
+
+        # From the shortest down: the mix along the path to each context.
         self.log10 = np.zeros((start[-1], 256), np.float32)
         above, left = np.zeros((1, 256), np.float32), np.ones((1, 256), np.float32)
-        for d, (weight, own, rest) in enumerate(reversed(mixes)):
+        for d in range(DEPTH + 1):
             if d:
-                parent = np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1))
-                above, left = above[parent], left[parent]
-            above, left = above + left * weight * own, left * (1 - weight)
-            one = np.clip(above + left * rest, 1e-9, 1 - 1e-7)
-            yes, no = np.log10(one), np.log10(1 - one)
-            byte = np.arange(256)
-            for k in range(8):
-                decision = (256 + byte) >> (8 - k)
-                taken = ((byte >> (7 - k)) & 1).astype(bool)
-                self.log10[start[d]:start[d + 1]] += np.where(taken, yes[:, decision], no[:, decision])
+                above, left = above[parent[d]], left[parent[d]]
+            above += left * weights[d] * _by_rows(_next_one, leaves[d], np.float32)
+            left *= 1 - weights[d]
+            self.log10[start[d]:start[d + 1]] = _by_rows(_byte_logs, above + left * _by_rows(_next_one, rest(d), np.float32), np.float32)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each normalised text and its end."""
