@@ -415,10 +415,15 @@ def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numeric.unionByName(text)
 
 
+#: What counts as a number in text; casts alone also take '4d', 'NaN' and 'Infinity'.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text rental columns parsed as numbers; blanks around a value are ignored, junk becomes null."""
     rows = tb.rental_features(spark, tables_dir)
-    return rows.select(*tb.POSITION, *[F.expr(f"try_cast(trim({c}) AS DOUBLE)").alias(c) for c in tb.RENTAL_TEXT])
+    return rows.select(*tb.POSITION, *[
+        F.when(F.trim(c).rlike(DECIMAL), F.expr(f"try_cast(trim({c}) AS DOUBLE)")).alias(c) for c in tb.RENTAL_TEXT])
 
 
 def fill_forward_backward_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,7 +495,7 @@ SELECT fold, split, column_name, n_nonpositive = 0 AS applied, n_nonpositive FRO
     f"OR {c} <= 0) AS n_nonpositive FROM r GROUP BY fold, split" for c in tb.RENTAL_NUMERIC) + "\n)\n"
 
 COERCE_NUMERIC_SQL = _DEDUPED + """
-SELECT fold, split, row_index, """ + ", ".join(f"TRY_CAST(trim({c}) AS DOUBLE) AS {c}" for c in tb.RENTAL_TEXT) + """
+SELECT fold, split, row_index, """ + ", ".join(f"CASE WHEN regexp_matches(trim({c}), '{DECIMAL}') THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}" for c in tb.RENTAL_TEXT) + """
 FROM r
 """
 

@@ -482,7 +482,8 @@ def tune_bagging(spark: SparkSession, tables_dir: str, n_trials: int = 30, seed:
             reps = list(range(1, done + 1))
             got = {r["replicate"]: r["oob_r2"] for r in running_oob_r2(so_far, reps).collect()}
             curve = [got[r] for r in reps]
-            pruned_at = _should_prune(curve, completed, min_complete)
+            # A trial that has run all its replicates is complete, whatever the last one shows.
+            pruned_at = _should_prune(curve[:n_boot - 1], completed, min_complete)
         for o in oobs:
             o.unpersist()
         if pruned_at is None:

@@ -58,8 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="foldwise-ckpt-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, purpose: str) -> str:

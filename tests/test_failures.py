@@ -50,3 +50,23 @@ def test_lost_labels_are_quarantined(spark, odd_dir):
     assert lost.join(labels, on=tb.POSITION, how="inner").count() == 0
     train_kept = kept.filter(F.col("split") == "train").select(*tb.POSITION)
     assert train_kept.join(labels, on=tb.POSITION, how="left_anti").count() == 0
+
+
+def test_only_decimal_text_is_a_number(spark, small_dir, monkeypatch):
+    from foldwise.operators import features
+    from foldwise.sources import tables as tb
+    # Made-up values in one text column; casts alone would take the last four as numbers.
+    values = ["4", " 3 ", "-1.5e1", "x", "4d", "1f", "NaN", "Infinity"]
+    rows = tb.rental_features(spark, small_dir).limit(1)
+    made_up = spark.createDataFrame([(v,) for v in values], "made_up string")
+    first = tb.RENTAL_TEXT[0]
+    table = made_up.join(rows.drop(first), how="cross").withColumnRenamed("made_up", first)
+    monkeypatch.setattr(tb, "rental_features", lambda *_: table)
+    got = [r[first] for r in features.coerce_numeric(spark, small_dir).collect()]
+    assert sorted(x for x in got if x is not None) == [-15.0, 3.0, 4.0] and got.count(None) == 5
+
+
+def test_a_row_without_split_does_not_fit(spark):
+    from foldwise.streaming.jobs import _fits
+    rows = spark.createDataFrame([(1, None, 1), (1, "train", 2), (1, "x", 3)], "fold int, split string, row_index long")
+    assert rows.filter(_fits(rows)).count() == 1 and rows.filter(~_fits(rows)).count() == 2
