@@ -103,22 +103,33 @@ def fill_forward_backward(df: DataFrame, group_cols: list[str], order_col: str,
     return filled.select(*df.columns)
 
 
-WINDOW_GROUP_LIMIT = 1_000_000
+def quantiles_within(values: DataFrame, group_cols: list[str], value_col: str, shares: list[float]) -> DataFrame:
+    """Exact quantiles of each group, interpolated linearly, without holding a group in one task.
 
-
-def rank_checked(df: DataFrame, group_cols: list[str], order: list[Column | str], rank_col: str = "rank",
-                 limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
-    """:func:`rank_within`, or a plain window when every group is known to be small.
-
-    The largest group is counted first (one small aggregate). Groups of at
-    most ``limit`` rows fit one task comfortably, so a window partitioned by
-    the group ranks them without range sampling or a checkpoint; larger
-    groups take the distributed path. Ungrouped input always does.
+    Equal values are counted first. The counts are cut into ranges of values
+    that many tasks add up, and a small table of per-range sums turns them into
+    positions within the group. Returns ``group_cols``, ``n`` and ``quantiles``
+    (one per share). Null values are left out, and with them groups without a value.
     """
-    if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-        if largest <= limit:
-            order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-            w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-            return df.withColumn(rank_col, F.row_number().over(w) - 1)
-    return rank_within(df, group_cols, order, rank_col)
+    keys = [*group_cols, value_col]
+    counted = values.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(values.sparkSession)
+    ranged = (counted.repartitionByRange(_num_partitions(values, None), *keys)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_part", *group_cols).agg(F.sum("_n").alias("_sum"))
+    sums = sums.select("_part", *group_cols, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_sum").over(group).alias("n"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part", *group_cols).orderBy(value_col))
+    placed = ranged.join(sums, on=["_part", *group_cols]).withColumn("_upto", upto)
+    at = [F.lit(float(q)) * (F.col("n") - 1) for q in shares]
+    found = placed.groupBy(*group_cols, "n").agg(
+        *[F.min(F.when(F.col("_upto") > F.floor(p), F.col(value_col))).alias(f"_low{i}") for i, p in enumerate(at)],
+        *[F.min(F.when(F.col("_upto") > F.ceil(p), F.col(value_col))).alias(f"_high{i}") for i, p in enumerate(at)])
+
+    def between(i: int, p: Column) -> Column:
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        return F.when(low == high, low).otherwise((F.ceil(p) - p) * low + (p - F.floor(p)) * high)
+
+    return found.select(*group_cols, "n", F.array(*[between(i, p) for i, p in enumerate(at)]).alias("quantiles"))

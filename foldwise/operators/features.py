@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 
 from foldwise.functions.columns import (FLOAT_TYPES, INTEGER_TYPES, assert_true, is_missing,
                                         nan_to_null, string_key, utc_parts)
-from foldwise.functions.ordering import fill_forward_backward, rank_checked
+from foldwise.functions.ordering import fill_forward_backward, quantiles_within, rank_within
 from foldwise.session import checkpoint_root
 from foldwise.sources import tables as tb
 
 DATETIME_PARTS = ["year", "month", "day", "hour", "weekday"]
 CATEGORICAL_SHARE = 0.05
+#: Rows of one fold and text column are dealt to so many tasks when they meet the column's levels.
+SALTS = 16
 
 
 def _dtypes(df: DataFrame, cols: list[str]) -> dict[str, T.DataType]:
@@ -85,18 +87,21 @@ def infer_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fold", "column_name", "n_distinct", "is_categorical")
 
 
-def vocabulary(train: DataFrame, group_cols: list[str], columns: dict[str, T.DataType]) -> DataFrame:
+def vocabulary(train: DataFrame, group_cols: list[str], columns: dict[str, T.DataType],
+               wanted: DataFrame | None = None) -> DataFrame:
     """Sorted distinct non-null training values per group and column with their 0-based rank.
 
-    Integers rank numerically and text by code point. Ranks come from
-    :func:`rank_checked`: a window when every vocabulary is known to be
-    small, else ranges that many tasks rank together.
+    Integers rank numerically and text by code point. ``wanted`` (group columns
+    and column_name, one row per group and column) limits it to some columns.
     """
     items = [(c, F.col(c).cast("string")) for c in columns]
-    melted = _melt(train, group_cols, items, "column_name", "vkey").filter(F.col("vkey").isNotNull()).distinct()
+    melted = _melt(train, group_cols, items, "column_name", "vkey").filter(F.col("vkey").isNotNull())
+    if wanted is not None:
+        melted = melted.join(F.broadcast(wanted), on=group_cols + ["column_name"], how="left_semi")
+    melted = melted.distinct()
     ints = [c for c, t in columns.items() if isinstance(t, INTEGER_TYPES)]
     numeric_order = F.when(F.col("column_name").isin(ints), F.col("vkey").cast("bigint")) if ints else F.lit(None)
-    ranked = rank_checked(melted.withColumn("_ival", numeric_order), group_cols + ["column_name"],
+    ranked = rank_within(melted.withColumn("_ival", numeric_order), group_cols + ["column_name"],
                          [F.col("_ival"), F.col("vkey")], rank_col="code")
     return ranked.drop("_ival")
 
@@ -108,19 +113,21 @@ def _null_seen(train: DataFrame, group_cols: list[str], columns: list[str]) -> D
 
 
 def encode_ordinal(rows: DataFrame, train: DataFrame, group_cols: list[str],
-                   columns: dict[str, T.DataType], key_cols: list[str]) -> DataFrame:
+                   columns: dict[str, T.DataType], key_cols: list[str], wanted: DataFrame | None = None) -> DataFrame:
     """Ordinal codes of ``columns`` for all ``rows``, fitted on ``train``.
 
     code = rank in the training vocabulary; an unseen value gets -1; a null
     stays null if training had a null in that column, else gets -1. Returns
-    ``key_cols + [column_name, code]``.
+    ``key_cols + [column_name, code]``, for the columns in ``wanted`` as in :func:`vocabulary`.
     """
-    vocab = vocabulary(train, group_cols, columns)
+    vocab = vocabulary(train, group_cols, columns, wanted)
     nulls = _null_seen(train, group_cols, list(columns))
     items = [(c, F.col(c).cast("string")) for c in columns]
     melted = _melt(rows, key_cols, items, "column_name", "vkey")
+    if wanted is not None:
+        melted = melted.join(F.broadcast(wanted), on=group_cols + ["column_name"], how="left_semi")
     joined = (melted.join(vocab, on=group_cols + ["column_name", "vkey"], how="left")
-              .join(nulls, on=group_cols + ["column_name"], how="left"))
+              .join(F.broadcast(nulls), on=group_cols + ["column_name"], how="left"))
     code = (F.when(F.col("vkey").isNull(), F.when(F.col("had_null"), F.lit(None)).otherwise(F.lit(-1)))
             .otherwise(F.coalesce(F.col("code"), F.lit(-1)))).cast("bigint")
     return joined.select(*key_cols, "column_name", code.alias("code"))
@@ -132,9 +139,7 @@ def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     types = _dtypes(rows, tb.RENTAL_FEATURES)
     candidates = {c: t for c, t in types.items() if isinstance(t, (T.StringType,) + INTEGER_TYPES)}
     flags = categorical_flags(train, ["fold"], candidates).filter("is_categorical").select("fold", "column_name")
-    codes = encode_ordinal(rows, train, ["fold"], candidates, tb.POSITION)
-    return codes.join(flags, on=["fold", "column_name"], how="left_semi").select(
-        *tb.POSITION, "column_name", "code")
+    return encode_ordinal(rows, train, ["fold"], candidates, tb.POSITION, flags).select(*tb.POSITION, "column_name", "code")
 
 
 def expand_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,20 +186,23 @@ def fit_tree_features(train: DataFrame, names: list[str], raw_types: dict[str, T
               | ((feature.isin(ints) if ints else F.lit(False)) & (F.col("n_distinct") < CATEGORICAL_SHARE * F.col("_n"))))
     state = counts.join(sizes, on="fold").select(
         "fold", feature.alias("feature"), is_cat.alias("is_categorical"), (F.col("n_distinct") > 1).alias("kept"))
-    vocab = vocabulary(train, ["fold"], cat_candidates).withColumnRenamed("column_name", "feature")
-    nulls = _null_seen(train, ["fold"], list(cat_candidates)).withColumnRenamed("column_name", "feature")
     checkpoint_root(train.sparkSession)
-    fitted = tuple(df.checkpoint(eager=True) for df in (state, vocab, nulls))
+    state = state.checkpoint(eager=True)
+    wanted = state.where("is_categorical").select("fold", F.col("feature").alias("column_name"))
+    vocab = vocabulary(train, ["fold"], cat_candidates, wanted).withColumnRenamed("column_name", "feature")
+    nulls = _null_seen(train, ["fold"], list(cat_candidates)).withColumnRenamed("column_name", "feature")
+    vocab, nulls = vocab.checkpoint(eager=True), nulls.checkpoint(eager=True)
     train.unpersist()
-    return fitted
+    return state, vocab, nulls
 
 
-def engineered_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every candidate engineered feature of every rental row, per-fold fitted.
+def engineered_long(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every candidate engineered feature of every rental row, per-fold fitted, and the fitted state.
 
     Columns: fold, split, row_index, feature, ord (position in the fixed
     feature order), value (double) and kept (false for a feature the fold
-    drops as constant).
+    drops as constant). Only categorical cells meet the vocabulary. The state
+    is that of :func:`fit_tree_features`.
     """
     rows = tb.rental_features(spark, tables_dir)
     names, wide = _engineer_candidates(rows, spark.conf.get("spark.sql.session.timeZone"))
@@ -210,22 +218,26 @@ def engineered_long(spark: SparkSession, tables_dir: str) -> DataFrame:
         num = nan_to_null(F.col(c)) if isinstance(t, FLOAT_TYPES) else (
             F.lit(None).cast("double") if isinstance(t, T.StringType) else F.col(c))
         items.append((c, F.struct(F.lit(i).alias("ord"), vkey.alias("vkey"), num.cast("double").alias("num"))))
-    melted = _melt(wide, tb.POSITION, items, "feature", "_cell").select(
-        *tb.POSITION, "feature", "_cell.ord", "_cell.vkey", "_cell.num")
 
     # state and nulls hold one row per (fold, feature): a size bound by construction
-    joined = (melted.join(F.broadcast(state), on=["fold", "feature"], how="inner")
+    def cells(of: list, categorical: bool) -> DataFrame:
+        fitted = F.broadcast(state.where(F.col("is_categorical") == categorical))
+        return _melt(wide, tb.POSITION, of, "feature", "_cell").join(fitted, on=["fold", "feature"]).select(
+            *tb.POSITION, "feature", "kept", "_cell.ord", "_cell.vkey", "_cell.num")
+
+    joined = (cells([x for x in items if x[0] in cat_candidates], True)
               .join(vocab, on=["fold", "feature", "vkey"], how="left")
               .join(F.broadcast(nulls), on=["fold", "feature"], how="left"))
     coded = (F.when(F.col("vkey").isNull(), F.when(F.col("had_null"), F.lit(None)).otherwise(F.lit(-1)))
              .otherwise(F.coalesce(F.col("code"), F.lit(-1)))).cast("double")
-    value = F.when(F.col("is_categorical"), coded).otherwise(F.col("num"))
-    return joined.select(*tb.POSITION, "feature", "ord", value.alias("value"), "kept")
+    coded = joined.select(*tb.POSITION, "feature", "ord", coded.alias("value"), "kept")
+    plain = cells(items, False).select(*tb.POSITION, "feature", "ord", F.col("num").alias("value"), "kept")
+    return coded.unionByName(plain), state
 
 
 def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree feature preparation per fold: categorical codes, datetime parts, constant columns removed."""
-    long = engineered_long(spark, tables_dir)
+    long, _ = engineered_long(spark, tables_dir)
     return long.filter("kept").select(*tb.POSITION, "feature", "value")
 
 
@@ -246,7 +258,7 @@ def drop_constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One single-precision feature array per row, in the fold's fixed feature order (null -> NaN)."""
-    long = engineered_long(spark, tables_dir).filter("kept")
+    long = engineered_long(spark, tables_dir)[0].filter("kept")
     cell = F.struct(F.col("ord"), F.col("value").cast("float").alias("v"))
     grouped = long.groupBy(*tb.POSITION).agg(F.array_sort(F.collect_list(cell)).alias("_cells"))
     features = F.transform("_cells", lambda x: F.coalesce(x["v"], F.lit(float("nan")).cast("float")))
@@ -259,9 +271,8 @@ def align_to_model(spark: SparkSession, tables_dir: str, model_fold: int = 1) ->
     Expected features missing from a fold become 0; features the model does
     not know are dropped.
     """
-    long = engineered_long(spark, tables_dir)
-    expected = long.filter((F.col("fold") == model_fold) & (F.col("split") == "train") & F.col("kept")) \
-        .select("feature").distinct()
+    long, state = engineered_long(spark, tables_dir)
+    expected = F.broadcast(state.filter((F.col("fold") == model_fold) & F.col("kept")).select("feature"))
     test = long.filter(F.col("split") == "test")
     aligned = test.join(expected, on="feature", how="left_semi")
     return aligned.select("fold", "row_index", "feature",
@@ -272,11 +283,20 @@ def align_to_model(spark: SparkSession, tables_dir: str, model_fold: int = 1) ->
 # Imputation, clipping and conditional log
 # ---------------------------------------------------------------------------
 
+def _quantiles(rows: DataFrame, group_cols: list[str], cols: list[str], shares: list[float], prefix: str) -> DataFrame:
+    """One row per group with an array of exact quantiles for each column, missing values left out."""
+    items = [(c, nan_to_null(F.col(c).cast("double"))) for c in cols]
+    long = quantiles_within(_melt(rows, group_cols, items, "column_name", "x"), group_cols + ["column_name"], "x", shares)
+    return long.groupBy(*group_cols).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("quantiles"))).alias(prefix + c) for c in cols])
+
+
 def _median_fill(train: DataFrame, group_cols: list[str], cols: list[str], accuracy: int | None) -> DataFrame:
-    def med(c):
-        x = nan_to_null(F.col(c).cast("double"))
-        return F.median(x) if accuracy is None else F.percentile_approx(x, 0.5, accuracy)
-    return train.groupBy(*group_cols).agg(*[med(c).alias("_med_" + c) for c in cols])
+    if accuracy is None:
+        exact = _quantiles(train, group_cols, cols, [0.5], "_med_")
+        return exact.select(*group_cols, *[F.col("_med_" + c)[0].alias("_med_" + c) for c in cols])
+    return train.groupBy(*group_cols).agg(
+        *[F.percentile_approx(nan_to_null(F.col(c).cast("double")), 0.5, accuracy).alias("_med_" + c) for c in cols])
 
 
 def impute_median_frame(train: DataFrame, group_cols: list[str], cols: list[str],
@@ -284,10 +304,11 @@ def impute_median_frame(train: DataFrame, group_cols: list[str], cols: list[str]
     """Missing values (null or NaN) become the group's training median of the column.
 
     Exact by default; with ``accuracy`` the median comes from a quantile
-    sketch of fixed size (rank error ``n / accuracy``).
+    sketch of fixed size (rank error ``n / accuracy``). Groups are few, like
+    folds: their medians are broadcast.
     """
     meds = _median_fill(train, group_cols, cols, accuracy)
-    joined = train.join(meds, on=group_cols, how="left")
+    joined = train.join(F.broadcast(meds), on=group_cols, how="left")
     for c in cols:
         joined = joined.withColumn(
             c, F.when(is_missing(F.col(c).cast("double")), F.col("_med_" + c)).otherwise(F.col(c).cast("double")))
@@ -305,7 +326,7 @@ def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing text rental features set to the most frequent training value (ties: smallest)."""
     _, train = _rental_train(spark, tables_dir)
     modes = train.groupBy("fold").agg(*[F.mode(c, deterministic=True).alias("_mode_" + c) for c in tb.RENTAL_TEXT])
-    joined = train.join(modes, on="fold", how="left")
+    joined = train.join(F.broadcast(modes), on="fold", how="left")
     return joined.select("fold", "row_index",
                          *[F.coalesce(F.col(c), F.col("_mode_" + c)).alias(c) for c in tb.RENTAL_TEXT])
 
@@ -314,9 +335,8 @@ def winsorize_frame(train: DataFrame, group_cols: list[str], cols: list[str],
                     lower_q: float = 0.01, upper_q: float = 0.99) -> DataFrame:
     """Median-impute, then clip each column to its interpolated lower and upper quantiles."""
     filled = impute_median_frame(train, group_cols, cols)
-    bounds = filled.groupBy(*group_cols).agg(
-        *[F.percentile(F.col(c), F.array(F.lit(lower_q), F.lit(upper_q))).alias("_b_" + c) for c in cols])
-    joined = filled.join(bounds, on=group_cols, how="left")
+    bounds = _quantiles(filled, group_cols, cols, [lower_q, upper_q], "_b_")
+    joined = filled.join(F.broadcast(bounds), on=group_cols, how="left")
     for c in cols:
         lo, hi = F.col("_b_" + c)[0], F.col("_b_" + c)[1]
         joined = joined.withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("double"))
@@ -360,8 +380,8 @@ def one_hot_long(rows: DataFrame, levels: DataFrame, cols: list[str], with_missi
     """One row per (position, indicator): 1 on the row's own level (or ``c_nan`` when null), else 0.
 
     ``levels`` is ``(fold, column_name, level)``. Rows meet the indicator
-    list through an equi-join on (fold, column), so the output has exactly
-    one row per position and indicator.
+    list through an equi-join on (fold, column, salt), so the output has exactly
+    one row per position and indicator, and a large fold is spread over SALTS tasks.
     """
     items = [(c, F.col(c)) for c in cols]
     melted = _melt(rows, tb.POSITION, items, "column_name", "val")
@@ -372,7 +392,9 @@ def one_hot_long(rows: DataFrame, levels: DataFrame, cols: list[str], with_missi
         indicators = indicators.unionByName(
             nan_rows.select("fold", "column_name", F.lit(None).cast("string").alias("level"),
                             F.lit(True).alias("_is_nan")))
-    joined = melted.join(indicators, on=["fold", "column_name"], how="inner")
+    melted = melted.withColumn("_salt", F.pmod(F.hash("row_index"), F.lit(SALTS)))
+    indicators = indicators.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = melted.join(indicators, on=["fold", "column_name", "_salt"], how="inner")
     hit = F.when(F.col("_is_nan"), F.col("val").isNull()).otherwise(F.col("val") == F.col("level"))
     name = F.concat(F.col("column_name"), F.lit("_"), F.when(F.col("_is_nan"), F.lit("nan")).otherwise(F.col("level")))
     return joined.select(*tb.POSITION, name.alias("indicator"), F.coalesce(hit, F.lit(False)).cast("int").alias("value"))
@@ -389,7 +411,7 @@ def one_hot_drop_first(spark: SparkSession, tables_dir: str, column: str = "weat
     """Indicators for a text column without its first training level; null or unseen gives all zeros."""
     rows = tb.rental_features(spark, tables_dir)
     train = rows.filter(F.col("split") == "train")
-    levels = rank_checked(_text_levels(train, [column], ["fold"]), ["fold", "column_name"], [F.col("level")])
+    levels = rank_within(_text_levels(train, [column], ["fold"]), ["fold", "column_name"], [F.col("level")])
     kept = levels.filter(F.col("rank") > 0).drop("rank")
     return one_hot_long(rows, kept, [column], with_missing=False)
 
@@ -405,7 +427,7 @@ def preprocess_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     decisions = _log_decisions(rows).select("fold", "split", "column_name", "applied")
     items = [(c, F.col(c).cast("double")) for c in tb.RENTAL_NUMERIC]
     numeric = (_melt(rows, tb.POSITION, items, "column_name", "x")
-               .join(decisions, on=["fold", "split", "column_name"], how="left"))
+               .join(F.broadcast(decisions), on=["fold", "split", "column_name"], how="left"))
     x = F.when(F.col("applied"), F.log1p(F.col("x"))).otherwise(F.col("x"))
     numeric = numeric.select(*tb.POSITION, F.col("column_name").alias("feature"),
                              F.coalesce(nan_to_null(x), F.lit(0.0)).alias("value"))
@@ -451,7 +473,7 @@ def label_scalers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 def scale_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rental label standardised per fold by the training rows' mean and population deviation."""
     labelled, stats = label_scalers(spark, tables_dir)
-    joined = labelled.join(stats, on="fold", how="inner")
+    joined = labelled.join(F.broadcast(stats), on="fold", how="inner")
     return joined.select(*tb.POSITION, ((F.col("count") - F.col("mean")) / F.col("std")).alias("scaled"),
                          "mean", "std")
 

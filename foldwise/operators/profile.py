@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.columns import is_missing, nan_to_null, string_key
-from foldwise.functions.ordering import rank_checked
+from foldwise.functions.ordering import rank_within
 from foldwise.operators.features import (CATEGORICAL_SHARE, _melt, categorical_flags,
                                          distinct_value_counts, impute_median_frame)
 from foldwise.sources import tables as tb
@@ -140,7 +140,7 @@ def dataset_summary(spark: SparkSession, tables_dir: str, top: int = 5) -> DataF
         F.avg(F.col("count").cast("double")).alias("label_mean"))
     freq = (labelled.filter(F.col("count").isNotNull()).groupBy("fold", "split", "count")
             .agg(F.count(F.lit(1)).alias("_freq")))
-    ranked = rank_checked(freq, ["fold", "split"], [F.col("_freq").desc(), F.col("count").asc()], rank_col="_r")
+    ranked = rank_within(freq, ["fold", "split"], [F.col("_freq").desc(), F.col("count").asc()], rank_col="_r")
     tops = (ranked.filter(F.col("_r") < top).groupBy("fold", "split")
             .agg(F.array_sort(F.collect_list(F.struct("_r", "count"))).alias("_top")))
     joined = sizes.join(tops, on=["fold", "split"], how="left")
@@ -182,7 +182,7 @@ def approx_winsorize(spark: SparkSession, tables_dir: str, accuracy: int = QUANT
     long_bounds = _melt(bounds, ["fold"], items, "column_name", "_b").select(
         "fold", "column_name", F.col("_b")[0].alias("lower"), F.col("_b")[1].alias("upper"))
     values = _melt(filled, ["fold"], [(c, F.col(c).cast("double")) for c in tb.RENTAL_NUMERIC], "column_name", "x")
-    clipped = values.join(long_bounds, on=["fold", "column_name"], how="inner").groupBy("fold", "column_name").agg(
+    clipped = values.join(F.broadcast(long_bounds), on=["fold", "column_name"], how="inner").groupBy("fold", "column_name").agg(
         F.count_if((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper"))).alias("n_clipped"))
     return long_bounds.join(clipped, on=["fold", "column_name"], how="left").select(
         "fold", "column_name", "lower", "upper", F.coalesce("n_clipped", F.lit(0)).alias("n_clipped"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -41,46 +41,77 @@ def feature_columns(df: DataFrame, exclude: list[str]) -> dict[str, T.DataType]:
     return out
 
 
-def tree_prep_stages(columns: dict[str, T.DataType], output: str = "features") -> list:
-    """Tree feature preparation: datetime parts, NaN as missing, text codes, median imputation.
+def _cells(columns: dict[str, T.DataType]) -> tuple[dict[str, str], dict[str, str]]:
+    """SQL of each numeric and each text feature; missing values, NaN included, are null.
 
-    Text and boolean columns become codes in sorted order (a missing value is
-    a level of its own, an unseen one gets the extra code); numbers and
-    datetime parts get the training median where missing.
+    A timestamp gives its parts in UTC, whatever the session's time zone is.
     """
-    exprs, numeric, text = [], [], []
+    numeric, text = {}, {}
     for c, t in columns.items():
         qc = _q(c)
         if isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            at = f"to_utc_timestamp({qc}, current_timezone())" if isinstance(t, T.TimestampType) else qc
             for part, fn in (("year", "year"), ("month", "month"), ("day", "dayofmonth"), ("hour", "hour"),
                              ("weekday", "weekday")):
-                name = f"{c}__{part}"
-                exprs.append(f"CAST({fn}({qc}) AS DOUBLE) AS {_q(name + '__n')}")
-                numeric.append(name)
-        elif isinstance(t, FLOAT_TYPES) or isinstance(t, INTEGER_TYPES) or isinstance(t, T.DecimalType):
-            exprs.append(f"CASE WHEN isnan(CAST({qc} AS DOUBLE)) THEN NULL ELSE CAST({qc} AS DOUBLE) END "
-                         f"AS {_q(c + '__n')}")
-            numeric.append(c)
+                numeric[f"{c}__{part}"] = f"CAST({fn}({at}) AS DOUBLE)"
+        elif isinstance(t, FLOAT_TYPES + INTEGER_TYPES + (T.DecimalType,)):
+            numeric[c] = f"nullif(CAST({qc} AS DOUBLE), DOUBLE('NaN'))"
         else:
-            exprs.append(f"coalesce(CAST({qc} AS STRING), '{MISSING_LEVEL}') AS {_q(c + '__s')}")
-            text.append(c)
+            text[c] = f"CAST({qc} AS STRING)"
+    return numeric, text
+
+
+def tree_prep_stages(numeric: dict[str, str], text: dict[str, str], output: str = "features") -> list:
+    """Tree feature preparation: datetime parts, NaN as missing, text codes, median imputation.
+
+    Text and boolean columns become codes in sorted order (a missing value is
+    a level of its own, an unseen one gets the extra code); numbers and
+    datetime parts get the training median where missing. Codes are plain
+    numbers to the learners, so a column may have any number of levels.
+    """
+    exprs = [f"{x} AS {_q(c + '__n')}" for c, x in numeric.items()]
+    exprs += [f"coalesce({x}, '{MISSING_LEVEL}') AS {_q(c + '__s')}" for c, x in text.items()]
     stages = [SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")]
     if text:
         stages.append(StringIndexer(inputCols=[c + "__s" for c in text], outputCols=[c + "__i" for c in text],
                                     stringOrderType="alphabetAsc", handleInvalid="keep"))
+        # The sum is a new column without the list of levels, which would make learners split by sets of levels.
+        codes = ", ".join(f"{_q(c + '__i')} + 0D AS {_q(c + '__c')}" for c in text)
+        stages.append(SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__"))
     if numeric:
         stages.append(Imputer(inputCols=[c + "__n" for c in numeric], outputCols=[c + "__f" for c in numeric],
                               strategy="median"))
-    stages.append(VectorAssembler(inputCols=[c + "__f" for c in numeric] + [c + "__i" for c in text],
+    stages.append(VectorAssembler(inputCols=[c + "__f" for c in numeric] + [c + "__c" for c in text],
                                   outputCol=output, handleInvalid="keep"))
     return stages
 
 
+class PreparedPipeline(Estimator):
+    """Tree feature preparation and learner stages, fitted together into one ``PipelineModel``.
+
+    Features with fewer than two distinct values in the training rows are
+    dropped, missing ones not counted. Fitting fails if none is left.
+    """
+
+    def __init__(self, columns: dict[str, T.DataType], learner_stages: list):
+        super().__init__()
+        self.columns, self.learner_stages = columns, list(learner_stages)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        kinds = _cells(self.columns)
+        cells = [(c, x) for kind in kinds for c, x in kind.items()]
+        varies = dataset.agg(*[F.expr(f"coalesce(min({x}) < max({x}), false)").alias(str(i)) for i, (_, x) in enumerate(cells)]).first()
+        kept = {c for (c, _), v in zip(cells, varies) if v}
+        if not kept:
+            raise ValueError("no feature column has two different values in the training rows")
+        numeric, text = ({c: x for c, x in kind.items() if c in kept} for kind in kinds)
+        return Pipeline(stages=tree_prep_stages(numeric, text) + self.learner_stages).fit(dataset)
+
+
 def gbt(params: dict, max_rounds: int, seed: int = 42) -> GBTRegressor:
     """Boosted trees from a parameter map (learning rate, depth, leaf size, row and feature fractions, bins)."""
-    # long fits cut their lineage every 25 rounds; short ones are cheaper without the writes
     est = GBTRegressor(maxIter=int(max_rounds), seed=seed, featuresCol="features", labelCol="label",
-                       checkpointInterval=25 if max_rounds > 50 else -1)
+                       checkpointInterval=25)
     if "learning_rate" in params:
         est.setStepSize(float(params["learning_rate"]))
     if "max_depth" in params:
@@ -114,8 +145,8 @@ def network_stages(params: dict, seed: int = 42) -> list:
                         solver="adamW")]
 
 
-def pipeline(columns: dict[str, T.DataType], learner_stages: list) -> Pipeline:
-    return Pipeline(stages=tree_prep_stages(columns) + list(learner_stages))
+def pipeline(columns: dict[str, T.DataType], learner_stages: list) -> PreparedPipeline:
+    return PreparedPipeline(columns, learner_stages)
 
 
 def predict(model: PipelineModel, df: DataFrame, out_col: str = "prediction") -> DataFrame:

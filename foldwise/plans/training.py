@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +63,7 @@ def _features_of(df: DataFrame) -> dict:
 
 def _prepare(train: DataFrame, *others: DataFrame) -> tuple[PipelineModel, list[DataFrame]]:
     """Fit the tree preparation on ``train`` and apply it to it and to ``others`` (persisted)."""
-    prep = Pipeline(stages=md.tree_prep_stages(_features_of(train))).fit(train)
+    prep = md.pipeline(_features_of(train), []).fit(train)
     outs = []
     for df in (train,) + others:
         keep = [c for c in ("fold", "split", "row_index", "label", "cv_fold", "part") if c in df.columns]
@@ -109,7 +109,7 @@ def early_stopped_boosting(spark: SparkSession, tables_dir: str, max_rounds: int
     _, (xt, xv) = _prepare(train, valid)
     curve, best, _ = grow_until_stalled(xt, xv, params, max_rounds, patience, seed=seed)
     out_dir = out_dir or work_path(spark, "early-stopped-boosting")
-    final = Pipeline(stages=md.tree_prep_stages(_features_of(rows)) + [md.gbt(params, best, seed)]).fit(rows)
+    final = md.pipeline(_features_of(rows), [md.gbt(params, best, seed)]).fit(rows)
     final.write().save(f"{out_dir}/model")
     curve_df = spark.createDataFrame([(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)],
                                      "round int, valid_l2 double, is_best boolean")
@@ -147,7 +147,7 @@ def tune_gbt_numeric(spark: SparkSession, tables_dir: str, budget: Budget = Budg
     rows = rental_training_rows(spark, tables_dir)
     trials, best, rounds = tune_boosted(rows, NUMERIC_SPACE, budget, seed)
     out_dir = out_dir or work_path(spark, "tune-gbt-numeric")
-    Pipeline(stages=md.tree_prep_stages(_features_of(rows)) + [md.gbt(best, rounds, seed)]).fit(rows) \
+    md.pipeline(_features_of(rows), [md.gbt(best, rounds, seed)]).fit(rows) \
         .write().save(f"{out_dir}/model")
     df = spark.createDataFrame(trials, "trial_number int, params map<string,double>, cv_r2 double, best_rounds int")
     df.write.parquet(f"{out_dir}/trials")
@@ -160,7 +160,7 @@ def tune_gbt_categorical(spark: SparkSession, tables_dir: str, budget: Budget =
     rows = house_training_rows(spark, tables_dir)
     trials, best, rounds = tune_boosted(rows, CATEGORICAL_SPACE, budget, seed)
     out_dir = out_dir or work_path(spark, "tune-gbt-categorical")
-    Pipeline(stages=md.tree_prep_stages(_features_of(rows)) + [md.gbt(best, rounds, seed)]).fit(rows) \
+    md.pipeline(_features_of(rows), [md.gbt(best, rounds, seed)]).fit(rows) \
         .write().save(f"{out_dir}/model")
     df = spark.createDataFrame([(t, p, r) for t, p, r, _ in trials],
                                "trial_number int, params map<string,double>, cv_r2 double")
@@ -179,7 +179,7 @@ def cross_validate_rows(rows: DataFrame, params: dict, k: int = 10, seed: int =
     only, so no validation row shapes the features it is scored with.
     """
     folded = kfold_frame(rows, KEY, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    est = Pipeline(stages=md.tree_prep_stages(_features_of(folded)) + [md.gbt(params, rounds, seed)])
+    est = md.pipeline(_features_of(folded), [md.gbt(params, rounds, seed)])
     preds, _ = cv_predictions(folded, est, k, parallelism)
     oof = preds.select("fold", "row_index", "cv_fold", "label", "prediction")
     agg = oof.groupBy("cv_fold").agg(*r2_aggregates("label", "prediction"))

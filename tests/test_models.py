@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import r2_aggregates, r2_from_aggregates
+from foldwise.functions.ordering import quantiles_within
 from foldwise.plans import models as md
 from foldwise.plans import training as tr
 from foldwise.plans.tuning import best_round, draw_params
@@ -90,3 +92,38 @@ def test_cross_validation_predicts_every_row_once(spark):
     o = oof.toPandas()
     assert len(o) == 200 and not o.duplicated(["fold", "row_index"]).any()
     assert (s["r2"] <= 1).all()
+
+
+def test_learners_take_many_levels_and_drop_columns_without_two_values(spark):
+    rows = spark.range(200).select(
+        F.lit(1).alias("fold"), F.col("id").alias("row_index"), F.concat(F.lit("level "), F.col("id") % 40).alias("text"),
+        F.lit(None).cast("double").alias("empty"), F.lit(7).alias("constant"), (F.col("id") % 40).cast("double").alias("label"))
+    model = md.pipeline(tr._features_of(rows), [md.base_regressor(1)]).fit(rows)
+    assert model.stages[-1].numFeatures == 1
+    scored = md.predict(model, rows).agg(*r2_aggregates("label", "prediction")).select(r2_from_aggregates()).first()[0]
+    assert scored > 0.8
+    with pytest.raises(ValueError, match="two different values"):
+        flat = rows.drop("text")
+        md.pipeline(tr._features_of(flat), [md.base_regressor(1)]).fit(flat)
+
+
+def test_saved_hours_do_not_follow_the_session_time_zone(spark):
+    rows = spark.range(240).select(F.lit(1).alias("fold"), F.col("id").alias("row_index"),
+                                   F.timestamp_seconds(F.col("id") * 3600).alias("at"), (F.col("id") % 24).cast("double").alias("label"))
+    model = md.pipeline(tr._features_of(rows), [md.base_regressor(1)]).fit(rows)
+    here = md.predict(model, rows).orderBy("row_index").toPandas()["prediction"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        there = md.predict(model, rows).orderBy("row_index").toPandas()["prediction"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (here == there).all()
+
+
+def test_quantiles_equal_those_of_whole_groups(spark):
+    draw = np.random.default_rng(9)
+    rows = pd.DataFrame({"g": draw.integers(0, 3, 500), "x": draw.integers(0, 40, 500) / 7})
+    got = {r["g"]: r for r in quantiles_within(spark.createDataFrame(rows), ["g"], "x", [0.01, 0.5, 0.99]).collect()}
+    for g, own in rows.groupby("g"):
+        assert got[g]["n"] == len(own) and np.allclose(got[g]["quantiles"], own["x"].quantile([0.01, 0.5, 0.99]))
