@@ -103,30 +103,42 @@ def fill_forward_backward(df: DataFrame, group_cols: list[str], order_col: str,
     return filled.select(*df.columns)
 
 
-def quantiles_within(values: DataFrame, group_cols: list[str], value_col: str, shares: list[float]) -> DataFrame:
-    """Exact quantiles of each group, interpolated linearly, without holding a group in one task.
+def running_totals(counted: DataFrame, group_cols: list[str], value_col: str, counts: list[str]) -> DataFrame:
+    """Add each count's total over its group (``_all_<count>``) and up to the row's value (``_upto_<count>``).
 
-    Equal values are counted first. The counts are cut into ranges of values
+    ``counted`` has one row per group and value. The values are cut into ranges
     that many tasks add up, and a small table of per-range sums turns them into
-    positions within the group. Returns ``group_cols``, ``n`` and ``quantiles``
-    (one per share). Null values are left out, and with them groups without a value.
+    totals of the group, so no task holds a whole group.
     """
-    keys = [*group_cols, value_col]
-    counted = values.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    checkpoint_root(values.sparkSession)
-    ranged = (counted.repartitionByRange(_num_partitions(values, None), *keys)
+    checkpoint_root(counted.sparkSession)
+    ranged = (counted.repartitionByRange(_num_partitions(counted, None), *group_cols, value_col)
               .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     group = Window.partitionBy(*group_cols)
     earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy("_part", *group_cols).agg(F.sum("_n").alias("_sum"))
-    sums = sums.select("_part", *group_cols, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
-                       F.sum("_sum").over(group).alias("n"))
-    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part", *group_cols).orderBy(value_col))
-    placed = ranged.join(sums, on=["_part", *group_cols]).withColumn("_upto", upto)
+    sums = ranged.groupBy("_part", *group_cols).agg(*[F.sum(c).alias("_sum_" + c) for c in counts])
+    sums = sums.select("_part", *group_cols,
+                       *[F.coalesce(F.sum("_sum_" + c).over(earlier), F.lit(0)).alias("_before_" + c) for c in counts],
+                       *[F.sum("_sum_" + c).over(group).alias("_all_" + c) for c in counts])
+    inside = Window.partitionBy("_part", *group_cols).orderBy(value_col)
+    placed = ranged.join(sums, on=["_part", *group_cols])
+    return placed.select(*counted.columns, *["_all_" + c for c in counts],
+                         *[(F.col("_before_" + c) + F.sum(c).over(inside)).alias("_upto_" + c) for c in counts])
+
+
+def quantiles_within(values: DataFrame, group_cols: list[str], value_col: str, shares: list[float]) -> DataFrame:
+    """Exact quantiles of each group, interpolated linearly, without holding a group in one task.
+
+    Equal values are counted first, and running totals of the counts place them
+    within the group. Returns ``group_cols``, ``n`` and ``quantiles`` (one per
+    share). Null values are left out, and with them groups without a value.
+    """
+    keys = [*group_cols, value_col]
+    counted = values.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    placed = running_totals(counted, group_cols, value_col, ["n"]).drop("n").withColumnRenamed("_all_n", "n")
     at = [F.lit(float(q)) * (F.col("n") - 1) for q in shares]
     found = placed.groupBy(*group_cols, "n").agg(
-        *[F.min(F.when(F.col("_upto") > F.floor(p), F.col(value_col))).alias(f"_low{i}") for i, p in enumerate(at)],
-        *[F.min(F.when(F.col("_upto") > F.ceil(p), F.col(value_col))).alias(f"_high{i}") for i, p in enumerate(at)])
+        *[F.min(F.when(F.col("_upto_n") > F.floor(p), F.col(value_col))).alias(f"_low{i}") for i, p in enumerate(at)],
+        *[F.min(F.when(F.col("_upto_n") > F.ceil(p), F.col(value_col))).alias(f"_high{i}") for i, p in enumerate(at)])
 
     def between(i: int, p: Column) -> Column:
         low, high = F.col(f"_low{i}"), F.col(f"_high{i}")

@@ -7,12 +7,12 @@ memory is fixed per column whatever the table size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.columns import is_missing, nan_to_null, string_key
-from foldwise.functions.ordering import rank_within
+from foldwise.functions.columns import FLOAT_TYPES, is_missing, nan_to_null, string_key
+from foldwise.functions.ordering import rank_within, running_totals
 from foldwise.operators.features import (CATEGORICAL_SHARE, _melt, categorical_flags,
                                          distinct_value_counts, impute_median_frame)
 from foldwise.sources import tables as tb
@@ -264,3 +264,81 @@ FROM p GROUP BY dataset, fold
 
 
 ROUTE_MODEL_SQL = _route_model_sql()
+
+
+def scoring_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fold and feature, how far the test rows lie from the training rows.
+
+    Reports the missing shares, the test values that training never met (for
+    numbers and times: outside its range) and the distance between the two
+    distributions: total variation for text, Kolmogorov-Smirnov otherwise. Each
+    value is counted once per split, and the counts are added up over ranges of
+    values. Folds without rows in both splits are left out.
+    """
+    rows = tb.rental_features(spark, tables_dir)
+    types = {c: t for c, t in _types(rows).items() if c in tb.RENTAL_FEATURES}
+
+    def value(c: str, t: T.DataType) -> Column:
+        cell = F.unix_micros(c) if isinstance(t, T.TimestampType) else F.col(c)
+        own = "text" if isinstance(t, T.StringType) else "real" if isinstance(t, FLOAT_TYPES) else "whole"
+        kinds = {"text": "string", "whole": "bigint", "real": "double"}
+        return F.when(~is_missing(F.col(c), t), F.struct(
+            *[(cell if k == own else F.lit(None)).cast(to).alias(k) for k, to in kinds.items()]))
+
+    cells = _melt(rows, ["fold", "split"], [(c, value(c, t)) for c, t in types.items()], "column_name", "value")
+    of = lambda split, there: F.count_if((F.col("split") == split) & (F.col("value").isNotNull() == F.lit(there)))
+    counted = cells.groupBy("fold", "column_name", "value").agg(
+        of("train", True).alias("train"), of("test", True).alias("test"),
+        of("train", False).alias("no_train"), of("test", False).alias("no_test"))
+    placed = running_totals(counted, ["fold", "column_name"], "value", ["train", "test"])
+    is_text = F.col("value.text").isNotNull()
+    share = lambda c, split: F.try_divide(F.col(c + split), F.col("_all_" + split))
+    unknown = (F.col("train") == 0) & (is_text | F.col("_upto_train").isin(0, F.col("_all_train")))
+    apart = placed.groupBy("fold", "column_name", "_all_train", "_all_test").agg(
+        F.sum("no_train").alias("no_train"), F.sum("no_test").alias("no_test"),
+        F.coalesce(F.sum(F.when(unknown, F.col("test"))), F.lit(0)).alias("n_new"),
+        (F.sum(F.when(is_text, F.abs(share("", "train") - share("", "test")))) / 2).alias("variation"),
+        F.max(F.when(F.col("value").isNotNull(), F.abs(share("_upto_", "train") - share("_upto_", "test")))).alias("steps"))
+    missing = lambda split: F.try_divide(F.col("no_" + split), F.col("no_" + split) + F.col("_all_" + split))
+    return apart.select(
+        "fold", "column_name", missing("train").alias("missing_train"), missing("test").alias("missing_test"), "n_new",
+        F.when(F.col("variation") > 1, 1.0).otherwise(F.coalesce("variation", "steps")).alias("distance")).where("missing_train IS NOT NULL AND missing_test IS NOT NULL")
+
+
+SCORING_SHIFT_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rental_features),
+     x AS (SELECT fold, split, season, year, holiday, workingday, weather FROM r),
+     y AS (SELECT fold, split, station_id::DOUBLE AS station_id, epoch_us(recorded_at)::DOUBLE AS recorded_at,
+                  month::DOUBLE AS month, hour::DOUBLE AS hour,
+                  CASE WHEN temp::VARCHAR <> 'nan' THEN temp END AS temp,
+                  CASE WHEN feel_temp::VARCHAR <> 'nan' THEN feel_temp END AS feel_temp,
+                  CASE WHEN humidity::VARCHAR <> 'nan' THEN humidity END AS humidity,
+                  CASE WHEN windspeed::VARCHAR <> 'nan' THEN windspeed END AS windspeed FROM r),
+     cells AS (SELECT fold, split, column_name, v AS word, NULL::DOUBLE AS number FROM x
+               UNPIVOT INCLUDE NULLS (v FOR column_name IN (season, year, holiday, workingday, weather))
+               UNION ALL
+               SELECT fold, split, column_name, NULL, v FROM y
+               UNPIVOT INCLUDE NULLS (v FOR column_name IN (station_id, recorded_at, month, hour, temp, feel_temp,
+                                                            humidity, windspeed))),
+     sizes AS (SELECT fold, column_name, count(*) FILTER (WHERE split = 'train') AS rows_train,
+                      count(*) FILTER (WHERE split = 'test') AS rows_test,
+                      count(coalesce(word, number::VARCHAR)) FILTER (WHERE split = 'train') AS n_train,
+                      count(coalesce(word, number::VARCHAR)) FILTER (WHERE split = 'test') AS n_test,
+                      min(number) FILTER (WHERE split = 'train') AS low, max(number) FILTER (WHERE split = 'train') AS high
+               FROM cells GROUP BY ALL),
+     counts AS (SELECT fold, column_name, word, number, count(*) FILTER (WHERE split = 'train') AS train,
+                       count(*) FILTER (WHERE split = 'test') AS test
+                FROM cells WHERE word IS NOT NULL OR number IS NOT NULL GROUP BY ALL),
+     steps AS (SELECT *, sum(train) OVER w AS upto_train, sum(test) OVER w AS upto_test FROM counts
+               WINDOW w AS (PARTITION BY fold, column_name ORDER BY number)),
+     apart AS (SELECT fold, column_name,
+                      coalesce(sum(test) FILTER (WHERE CASE WHEN word IS NOT NULL THEN train = 0
+                                                            ELSE low IS NULL OR number < low OR number > high END), 0) AS n_new,
+                      CASE WHEN any_value(n_train) > 0 AND any_value(n_test) > 0 THEN
+                          CASE WHEN count(word) > 0 THEN sum(abs(train / n_train - test / n_test)) / 2
+                               ELSE max(abs(upto_train / n_train - upto_test / n_test)) END END AS distance
+               FROM steps JOIN sizes USING (fold, column_name) GROUP BY fold, column_name)
+SELECT fold, column_name, 1 - n_train / rows_train AS missing_train, 1 - n_test / rows_test AS missing_test,
+       coalesce(n_new, 0) AS n_new, distance
+FROM sizes LEFT JOIN apart USING (fold, column_name) WHERE rows_train > 0 AND rows_test > 0
+"""
