@@ -152,26 +152,37 @@ def fold_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("share_other", F.col("n_in_other_train") / F.col("n_test"))
 
 
+#: Share of a clean fold's records that are held out: test records and all records.
+CLEAN_FOLD_SHARE = (1378, 13776)
+
+
+def clean_split(records: DataFrame, share: tuple[int, int] = CLEAN_FOLD_SHARE, seed: int = 42) -> DataFrame:
+    """Distinct records with ``split``: ``ceil(n * share)`` of them are 'test', chosen by a seeded shuffle."""
+    distinct = records.distinct()
+    k = math.ceil(distinct.count() * share[0] / share[1])
+    ranked = hashed_rank(distinct, records.columns, seed, "clean-fold")
+    return ranked.withColumn("split", F.when(F.col("_rank") < k, "test").otherwise("train")).drop("_rank")
+
+
+def house_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features and label of the labelled house listings of folds 1 to 10, both splits."""
+    return tb.house_listings(spark, tables_dir).filter(
+        F.col("fold").between(1, 10) & F.col(tb.HOUSE_LABEL).isNotNull()).select(*tb.HOUSE_FEATURES, tb.HOUSE_LABEL)
+
+
 def rebuild_clean_fold(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       test_rows: int = 1378, total_rows: int = 13776, seed: int = 42,
-                       fold_number: int = 11) -> DataFrame:
+                       share: tuple[int, int] = CLEAN_FOLD_SHARE, seed: int = 42, fold_number: int = 11) -> DataFrame:
     """A clean fold from the house listings: union folds 1-10, drop exact repeats, re-split.
 
     Rows equal in every feature and the label collapse to one (nulls compare
     equal); rows with equal features but different labels both stay. Exactly
-    ``ceil(n * test_rows / total_rows)`` records are held out as test by a
+    ``ceil(n * share)`` records are held out as test by a
     seeded shuffle. The fold is also written as a fold store (``out_dir``,
     by default a fresh folder under the shared work root) with the label
     named ``target``.
     """
     cols = tb.HOUSE_FEATURES + [tb.HOUSE_LABEL]
-    src = tb.house_listings(spark, tables_dir).filter(
-        F.col("fold").between(1, 10) & F.col(tb.HOUSE_LABEL).isNotNull())
-    records = src.select(*cols).distinct()
-    n = records.count()
-    k = math.ceil(n * test_rows / total_rows)
-    ranked = hashed_rank(records, cols, seed, "clean-fold")
-    out = ranked.withColumn("split", F.when(F.col("_rank") < k, "test").otherwise("train")).drop("_rank")
+    out = clean_split(house_records(spark, tables_dir), share, seed)
     out_dir = out_dir or work_path(spark, "clean-fold")
     if out_dir:
         positioned = rank_within(out.withColumn("_h", seeded_hash(seed, "clean-fold-order", *cols)), ["split"],
