@@ -19,7 +19,7 @@ from foldwise.sources import tables as tb
 def prediction_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid predictions (not null, not NaN) paired with their label; unlabelled positions left out."""
     preds = tb.model_predictions(spark, tables_dir).filter(valid_number("prediction"))
-    labels = tb.rental_targets(spark, tables_dir)
+    labels = tb.rental_labels(spark, tables_dir)
     return preds.join(labels, on=tb.POSITION, how="inner")
 
 
@@ -38,7 +38,8 @@ R2_SCORE_SQL = """
 WITH p AS (SELECT DISTINCT run_id, member, fold, split, row_index, prediction FROM model_predictions
            WHERE prediction IS NOT NULL AND NOT (prediction::VARCHAR = 'nan')),
      j AS (SELECT p.run_id, p.member, p.prediction, t.count::DOUBLE AS y
-           FROM p JOIN rental_targets t USING (fold, split, row_index))
+           FROM p JOIN rental_targets t USING (fold, split, row_index)
+           WHERE t.count IS NOT NULL)
 SELECT run_id, member, count(*) AS n,
        CASE WHEN min(y) = max(y) THEN CASE WHEN sum((y - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
             ELSE 1 - sum((y - prediction) ^ 2) / (var_pop(y) * count(*)) END AS r2
@@ -58,7 +59,8 @@ RMSE_SCORE_SQL = """
 WITH p AS (SELECT DISTINCT run_id, member, fold, split, row_index, prediction FROM model_predictions
            WHERE prediction IS NOT NULL AND NOT (prediction::VARCHAR = 'nan')),
      j AS (SELECT p.run_id, p.member, p.prediction, t.count::DOUBLE AS y
-           FROM p JOIN rental_targets t USING (fold, split, row_index))
+           FROM p JOIN rental_targets t USING (fold, split, row_index)
+           WHERE t.count IS NOT NULL)
 SELECT run_id, member, count(*) AS n, avg((y - prediction) ^ 2) AS mse, sqrt(avg((y - prediction) ^ 2)) AS rmse
 FROM j GROUP BY run_id, member
 """
@@ -77,7 +79,8 @@ WITH p AS (SELECT DISTINCT run_id, member, fold, split, row_index, prediction FR
            WHERE prediction IS NOT NULL AND NOT (prediction::VARCHAR = 'nan')),
      s AS (SELECT DISTINCT fold, split, row_index, station_id FROM rental_features),
      j AS (SELECT p.run_id, p.member, s.station_id, p.prediction, t.count::DOUBLE AS y
-           FROM p JOIN rental_targets t USING (fold, split, row_index) JOIN s USING (fold, split, row_index))
+           FROM p JOIN rental_targets t USING (fold, split, row_index) JOIN s USING (fold, split, row_index)
+           WHERE t.count IS NOT NULL)
 SELECT run_id, member, station_id, count(*) AS n,
        CASE WHEN min(y) = max(y) THEN CASE WHEN sum((y - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
             ELSE 1 - sum((y - prediction) ^ 2) / (var_pop(y) * count(*)) END AS r2
@@ -97,7 +100,7 @@ WITH p AS (SELECT DISTINCT run_id, member, fold, split, row_index, prediction FR
            WHERE prediction IS NOT NULL AND NOT (prediction::VARCHAR = 'nan'))
 SELECT p.run_id, p.member, (floor((p.prediction - t.count) / 10) * 10)::DOUBLE AS bucket_low, count(*) AS n
 FROM p JOIN rental_targets t USING (fold, split, row_index)
-GROUP BY ALL
+WHERE t.count IS NOT NULL GROUP BY ALL
 """
 
 
@@ -108,20 +111,26 @@ def _bagging_means(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("prediction").alias("prediction"), F.count(F.lit(1)).alias("n_members"))
 
 
-def oob_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Out-of-bag R² per run: each position's mean out-of-bag prediction against its label."""
-    means = _bagging_means(spark, tables_dir).join(tb.rental_targets(spark, tables_dir), on=tb.POSITION)
+def out_of_bag_scores(means: DataFrame) -> DataFrame:
+    """Score per run, from each position's mean out-of-bag ``prediction``, its ``n_members`` and its ``count``."""
     agg = means.groupBy("run_id").agg(*r2_aggregates("count", "prediction"),
                                       F.avg("n_members").alias("mean_members"))
     return agg.select("run_id", F.col("n").alias("n_rows"), "mean_members", r2_from_aggregates().alias("r2"))
 
 
+def oob_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-bag R² per run: each position's mean out-of-bag prediction against its label."""
+    labels = tb.rental_labels(spark, tables_dir)
+    return out_of_bag_scores(_bagging_means(spark, tables_dir).join(labels, on=tb.POSITION))
+
+
 OOB_SCORE_SQL = """
 WITH p AS (SELECT DISTINCT run_id, member, fold, split, row_index, prediction FROM model_predictions
            WHERE family = 'bagging' AND prediction IS NOT NULL AND NOT (prediction::VARCHAR = 'nan')),
      m AS (SELECT run_id, fold, split, row_index, avg(prediction) AS prediction, count(*) AS k
            FROM p GROUP BY ALL),
-     j AS (SELECT m.run_id, m.k, m.prediction, t.count::DOUBLE AS y FROM m JOIN rental_targets t USING (fold, split, row_index))
+     j AS (SELECT m.run_id, m.k, m.prediction, t.count::DOUBLE AS y FROM m JOIN rental_targets t USING (fold, split, row_index)
+           WHERE t.count IS NOT NULL)
 SELECT run_id, count(*) AS n_rows, avg(k) AS mean_members,
        CASE WHEN min(y) = max(y) THEN CASE WHEN sum((y - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
             ELSE 1 - sum((y - prediction) ^ 2) / (var_pop(y) * count(*)) END AS r2
@@ -139,7 +148,7 @@ def oob_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     preds = tb.model_predictions(spark, tables_dir).filter(
         (F.col("family") == "bagging") & valid_number("prediction"))
-    labels = tb.rental_targets(spark, tables_dir)
+    labels = tb.rental_labels(spark, tables_dir)
     per_pos = (preds.groupBy("run_id", *tb.POSITION)
                .agg(F.collect_list(F.struct("replicate", "prediction")).alias("_preds"))
                .join(labels, on=tb.POSITION, how="inner"))
@@ -162,7 +171,8 @@ WITH p AS (SELECT DISTINCT run_id, member, replicate, fold, split, row_index, pr
      g AS (SELECT r.run_id, r.replicate, p.fold, p.split, p.row_index, avg(p.prediction) AS prediction
            FROM r JOIN p ON p.run_id = r.run_id AND p.replicate <= r.replicate GROUP BY ALL),
      j AS (SELECT g.run_id, g.replicate, g.prediction, t.count::DOUBLE AS y
-           FROM g JOIN rental_targets t USING (fold, split, row_index))
+           FROM g JOIN rental_targets t USING (fold, split, row_index)
+           WHERE t.count IS NOT NULL)
 SELECT run_id, replicate, count(*) AS n_rows,
        CASE WHEN min(y) = max(y) THEN CASE WHEN sum((y - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
             ELSE 1 - sum((y - prediction) ^ 2) / (var_pop(y) * count(*)) END AS r2

@@ -42,7 +42,7 @@ def labelled_train_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct labelled training positions ``(fold, row_index)`` of the rental store."""
     keys = tb.read_table(spark, tables_dir, "rental_features").filter(F.col("split") == "train") \
         .select("fold", "row_index").distinct()
-    labels = tb.rental_targets(spark, tables_dir).filter(F.col("split") == "train").select("fold", "row_index")
+    labels = tb.rental_labels(spark, tables_dir).filter(F.col("split") == "train").select("fold", "row_index")
     return keys.join(labels, on=["fold", "row_index"], how="left_semi")
 
 

@@ -130,6 +130,11 @@ def rental_targets(spark: SparkSession, tables_dir: str, tolerant: bool = False)
     return read_table(spark, tables_dir, "rental_targets", tolerant)
 
 
+def rental_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions with a known label: a stored position may still lack its ``count``."""
+    return rental_targets(spark, tables_dir).filter("count IS NOT NULL")
+
+
 def house_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "house_listings")
 
@@ -166,7 +171,7 @@ def labelled_rental(spark: SparkSession, tables_dir: str, split: str | None = "t
     feats = rental_features(spark, tables_dir)
     if split is not None:
         feats = feats.filter(feats.split == split)
-    targets = rental_targets(spark, tables_dir)
+    targets = rental_labels(spark, tables_dir)
     if split is not None:
         targets = targets.filter(targets.split == split)
     return feats.join(targets, on=POSITION, how="inner")
