@@ -263,6 +263,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates (five words, 0.8)."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates (five words, 0.8).
+
+    Rows with a null doc_id stay, as they are in no group.
+    """
+    others = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others.distinct(), "doc_id", "left_anti").select(docs.columns)
