@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import Run, runs
+from foldwise.llm.words import Run, pieces, runs
 
 #: Labelled documents that are learned from, per language, as drawn by a hash of their id.
 SAMPLE = 1500
@@ -148,7 +148,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             names, score = tell_languages(shared.value, batch.column("text"))
             yield pa.record_batch([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)],
                                   names=["doc_id", "lang_pred", "score"])
@@ -178,7 +178,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, l
     shared = spark.sparkContext.broadcast(learn_languages(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             names, score = tell_languages(shared.value, batch.column("text"))
             yield batch.filter(pa.array((names != "und") & (score >= least)))
 

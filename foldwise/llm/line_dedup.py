@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import _BACK, _STEP, mix, powers, word_hashes
+from foldwise.llm.words import _BACK, _STEP, mix, pieces, powers, word_hashes
 
 #: Lines with fewer words stay: headings, list marks and sign-offs repeat without being copies.
 LEAST_WORDS = 8
@@ -70,7 +70,7 @@ class _Lines:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         lines = _Lines(batch.column("text").cast(pa.binary()).to_pylist())
         halves = lines.halves().view(np.int64)
         ends = pa.array(np.arange(len(halves) + 1, dtype=np.int32) * 4)
@@ -93,7 +93,7 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         lines = _Lines(batch.column("text").cast(pa.binary()).to_pylist())
         asked = batch.column("lines").to_pylist()
         lines.keep(np.array([n in own for own, n in zip((asked[t] for t in lines.text), lines.number.tolist())], bool))
@@ -130,7 +130,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the long lines that aren't among those to keep."""
-    for batch in batches:
+    for batch in pieces(batches):
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         kept = [set(k or ()) for k in batch.column("lines").to_pylist()]
         lines = _Lines(texts)

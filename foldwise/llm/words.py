@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that one numpy pass works on; its arrays then stay small.
 RUN_BYTES = 1 << 19
@@ -63,6 +64,14 @@ def runs(texts: list[bytes], most: int = RUN_BYTES) -> Iterator[list[bytes]]:
         yield run
 
 
+def pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches in consecutive pieces of about `most` bytes of text, so that what is derived from a piece stays small."""
+    for batch in batches:
+        upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(upto // most)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 class Run:
     """Some texts as one byte array: where their words are, and hashes of any part of it."""
 
