@@ -2,9 +2,13 @@
 
 A byte is eight binary decisions. For each of them every context of up to DEPTH
 preceding bytes holds a Krichevsky-Trofimov estimate, and the estimates of all
-depths are mixed by how well each explains the training texts. Counts come from
-all training texts; contexts that are too rare to keep share one estimate with
-the other rare ones of the same shorter context.
+depths are mixed by how well each explains the training texts. Every context of
+the training texts counts, however rare it is.
+
+A code is a byte with the DEPTH bytes before it, the nearest one highest, so
+that codes with a shorter context in common are neighbours. Contexts that end
+with the same NEAR bytes are weighted in one task, and what is shorter on the
+driver. Texts are scored in blocks: a block asks once for each of its codes.
 """
 
 from __future__ import annotations
@@ -13,17 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.language_id import held_out_fold
 from foldwise.llm.stored import stored
-from foldwise.llm.words import normalised, runs, word_hashes
+from foldwise.llm.words import normalised, pieces, runs, word_hashes
 
 #: Bytes of the longest contexts.
 DEPTH = 5
-#: A context is kept if it comes before at least one in so many bytes, so there are at most so many of each length.
-CONTEXTS = 1 << 14
+#: Contexts are dealt to tasks by so many of their nearest bytes.
+NEAR = 2
+#: Bytes of text in a block, about.
+BLOCK_BYTES = 1 << 25
 #: A word is frequent if it is at least one in so many, so there are at most so many.
 FREQUENT = 1 << 20
 
@@ -43,6 +50,15 @@ def _positions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, at, np.searchsorted(at, first)
 
 
+def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the bytes to predict, and the first one of each text."""
+    data, at, first = _positions(texts)
+    code = data.astype(np.int64)
+    for k in range(1, DEPTH + 1):
+        code[k:] |= data[:-k].astype(np.int64) << 8 * (DEPTH + 1 - k)
+    return code[at], first
+
+
 def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     code, which = np.unique(np.concatenate(codes), return_inverse=True)
     return code, np.bincount(which, np.concatenate(counts), len(code)).astype(np.int64)
@@ -61,11 +77,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = normalised(batch.column("text"))
         for some in runs(texts, 1 << 20):
-            data, at, _ = _positions(some)
-            code = data.astype(np.uint64)
-            for k in range(1, DEPTH + 1):
-                code[k:] |= data[:-k].astype(np.uint64) << np.uint64(8 * k)
-            for kind, codes in ((0, code[at]), (1, word_hashes(some)[0])):
+            for kind, codes in ((0, _codes(some)[0].view(np.uint64)), (1, word_hashes(some)[0])):
                 codes, count = np.unique(codes, return_counts=True)
                 held[kind][0].append(codes)
                 held[kind][1].append(count)
@@ -88,119 +100,138 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - np.log(low)
 
 
-def _decisions(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 decisions that lead to bytes, from the bytes' counts; decision 0 is unused."""
-    tree = np.zeros((len(leaves), 512))
-    tree[:, 256:] = leaves
-    for j in range(255, 0, -1):  # decision j has the decisions 2j and 2j + 1 below it
-        tree[:, j] = tree[:, 2 * j] + tree[:, 2 * j + 1]
-    tree[:, :2] = 0
-    return tree[:, 0::2], tree[:, 1::2]
-
-
-def _explained(leaves: np.ndarray) -> np.ndarray:
-    """Log probability that Krichevsky-Trofimov estimators give to each decision's outcomes."""
-    zeros, ones = _decisions(leaves)
+def _explained(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that Krichevsky-Trofimov estimators give to decisions with these outcomes."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def _next_one(leaves: np.ndarray) -> np.ndarray:
-    """Estimated probability that the next outcome of each decision is a one."""
-    zeros, ones = _decisions(leaves)
+def _next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Estimated probability that the next outcome is a one."""
     return (ones + 0.5) / (zeros + ones + 1)
 
 
-def _byte_logs(one: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte, from that of a one at each decision."""
-    one = np.clip(one.astype(np.float64), 1e-9, 1 - 1e-9)
-    yes, no, byte = np.log10(one), np.log10(1 - one), np.arange(256)
-    return sum(np.where(byte >> (7 - k) & 1, yes[:, (256 + byte) >> (8 - k)], no[:, (256 + byte) >> (8 - k)]) for k in range(8))
+def _decided(code: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The k-th decisions of some codes: sorted nodes, their zeros and ones, and the node of each code.
+
+    A node is a decision, one of 255, followed by a context, the nearest byte highest.
+    """
+    byte = code & 255
+    node, which = np.unique((256 | byte) >> (8 - k) << 8 * DEPTH | code >> 8, return_inverse=True)
+    ones = np.bincount(which, times * (byte >> (7 - k) & 1), len(node))
+    return node, np.bincount(which, times, len(node)) - ones, ones, which
 
 
-def _by_rows(compute, rows: np.ndarray, kind) -> np.ndarray:
-    """compute(rows) in slices, so that what it needs on the way stays small."""
-    out = np.empty(rows.shape, kind)
-    for k in range(0, len(rows), 1024):
-        out[k:k + 1024] = compute(rows[k:k + 1024])
+def _shortened(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray, steps: int) -> tuple[tuple, list[tuple]]:
+    """Nodes with contexts shorter by `steps` bytes, and for each step: nodes, the one of each longer context, weights and estimates.
+
+    `below` is the log probability of a node's outcomes under the mix of its own
+    estimate and those of longer contexts; the weight is that of its own.
+    """
+    path = []
+    for _ in range(steps):
+        node = node >> 8
+        new = np.append(True, node[1:] != node[:-1])[:len(node)]
+        start = np.flatnonzero(new)
+        node, zeros, ones, parts = (node[start], *(np.add.reduceat(x, start) if len(start) else x for x in (zeros, ones, below)))
+        alone = _explained(zeros, ones)
+        below = np.logaddexp(alone, parts) - np.log(2)
+        path.append((node, np.cumsum(new) - 1, np.exp(alone - np.log(2) - below), _next_one(zeros, ones)))
+    return (node, zeros, ones, below), path
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by code, in parts that don't separate codes with the same NEAR nearest bytes."""
+    held, size, most = [], 0, 1 << 18
+    for batch in batches:
+        held.append([c.to_numpy() for c in batch.columns])
+        size += batch.num_rows
+        if size > most:
+            rows = [np.concatenate(c) for c in zip(*held)]
+            near = rows[0] >> 8 * (DEPTH + 1 - NEAR)
+            cut = np.searchsorted(near, near[-1])
+            if cut:
+                yield [c[:cut] for c in rows]
+            held, size = [[c[cut:] for c in rows]], size - cut
+            most = max(1 << 18, 2 * size)
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def _weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes with contexts of NEAR bytes, of codes and how often they come."""
+    for code, times in _subtrees(batches):
+        for k in range(8):
+            node, zeros, ones, _ = _decided(code, times, k)
+            found, _ = _shortened(node, zeros, ones, _explained(zeros, ones), DEPTH - NEAR)
+            yield pa.record_batch([pa.array(x) for x in found], names=["node", "zeros", "ones", "below"])
+
+
+def _shortest(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of 0 to NEAR - 1 bytes: nodes, the mix of estimates up to there, and the weight that longer contexts have."""
+    near = _by_subtree(counts.select("code", "times")).mapInArrow(_weighed, "node long, zeros double, ones double, below double")
+    # There are at most 255 * 256**(NEAR - 1) nodes, however large the training texts are.
+    rows = near.groupBy(F.shiftright("node", 8).alias("node")).agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("node").toArrow()
+    node, zeros, ones, below = (rows[c].to_numpy() for c in ("node", "zeros", "ones", "below"))
+    _, path = _shortened(node << 8, zeros, ones, below, NEAR)
+    out, mix, left = [], np.zeros(len(path[-1][0])), np.ones(len(path[-1][0]))
+    for node, longer, weight, one in reversed(path):
+        mix, left = mix + left * weight * one, left * (1 - weight)
+        out.append((node, mix, left))
+        mix, left = mix[longer], left[longer]
     return out
 
 
-class ContextTree:
-    """Log10 probabilities of each byte after each kept context, and how to find the longest kept context.
+def _by_subtree(codes: DataFrame) -> DataFrame:
+    return codes.repartition(F.shiftright("code", 8 * (DEPTH + 1 - NEAR))).sortWithinPartitions("code")
+
 
-    Built from byte counts: depth, context (the nearest byte lowest), byte and times,
-    where a context's shorter endings are there too.
+def byte_logs(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Log10 probabilities of codes: block, code and log10 for every row of `asked` (block, code).
+
+    `counts` has code and times, how often a code comes in the training texts.
     """
+    shared = counts.sparkSession.sparkContext.broadcast(_shortest(counts))
 
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, times: np.ndarray):
-        names, leaves = [], []
-        for d in range(DEPTH + 1):
-            own = depth == d
-            found, row = np.unique(context[own], return_inverse=True)
-            names.append(found if d or len(found) else np.zeros(1, np.int64))
-            leaves.append(np.zeros((len(names[d]), 256), np.float32))
-            np.add.at(leaves[d], (row, byte[own]), times[own])
-        start = np.cumsum([0, *map(len, names)])
-        parent = [np.searchsorted(names[d - 1], names[d] & ((1 << 8 * (d - 1)) - 1)) if d else None for d in range(DEPTH + 1)]
-        self.child = np.full((start[-1], 256), -1, np.int32)
-        for d in range(1, DEPTH + 1):
-            self.child[start[d - 1] + parent[d], names[d] >> 8 * (d - 1)] = start[d] + np.arange(len(names[d]))
-
-        def rest(d: int) -> np.ndarray:
-            """Counts of a level's contexts that no longer context has."""
-            left = leaves[d].copy()
-            if d < DEPTH:
-                np.subtract.at(left, parent[d + 1], leaves[d + 1])
-            return np.maximum(left, 0)
-
-        # From the longest contexts up: how much each one's own estimate counts against the longer ones'.
-        weights: list[np.ndarray] = [np.ones((len(n), 256), np.float32) for n in names]
-        below = np.zeros((0, 256))
-        for d in range(DEPTH, -1, -1):
-            alone = _by_rows(_explained, leaves[d], np.float64)
-            if d < DEPTH:
-                parts = _by_rows(_explained, rest(d), np.float64)
-                np.add.at(parts, parent[d + 1], below)
-                below = np.logaddexp(alone, parts) - np.log(2)
-                weights[d] = np.exp(alone - np.log(2) - below).astype(np.float32)
-            else:
-                below = alone
-
-        # From the shortest down: the mix along the path to each context.
-        self.log10 = np.zeros((start[-1], 256), np.float32)
-        above, left = np.zeros((1, 256), np.float32), np.ones((1, 256), np.float32)
-        for d in range(DEPTH + 1):
-            if d:
-                above, left = above[parent[d]], left[parent[d]]
-            above += left * weights[d] * _by_rows(_next_one, leaves[d], np.float32)
-            left *= 1 - weights[d]
-            self.log10[start[d]:start[d + 1]] = _by_rows(_byte_logs, above + left * _by_rows(_next_one, rest(d), np.float32), np.float32)
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each normalised text and its end."""
-        out = []
-        for some in runs(texts, 1 << 17):
-            data, at, first = _positions(some)
-            row, alive = np.zeros(len(at), np.int32), np.ones(len(at), bool)
-            for k in range(1, DEPTH + 1):
-                deeper = self.child[row, data[at - k]]
-                alive &= deeper >= 0
-                row = np.where(alive, deeper, row)
-            out.append(np.add.reduceat(self.log10[row, data[at]].astype(np.float64), first))
-        return np.concatenate(out) if out else np.zeros(0)
-
-
-def _learn_tree(counts: DataFrame) -> ContextTree:
-    """A tree over the counts of bytes after DEPTH others."""
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    each = counts.select(depth.alias("depth"), F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(255).alias("byte"), "times")
-    mask = F.expr("shiftleft(1L, 8 * depth) - 1")
-    each = stored(each.withColumn("context", F.col("context").bitwiseAND(mask)).groupBy("depth", "context", "byte")
-                  .agg(F.sum("times").alias("times")), "byte-contexts")
-    whole = each.where("depth = 0").agg(F.sum("times")).first()[0] or 0
-    kept = each.groupBy("depth", "context").agg(F.sum("times").alias("all")).where(F.col("all") * CONTEXTS >= whole)
-    rows = each.join(kept, ["depth", "context"]).select("depth", "context", "byte", "times").toArrow()
-    return ContextTree(*[rows[c].to_numpy() for c in ("depth", "context", "byte", "times")])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, times, block in _subtrees(batches):
+            new = np.append(True, codes[1:] != codes[:-1])
+            start, row = np.flatnonzero(new), np.cumsum(new) - 1
+            code, times = codes[start], np.add.reduceat(times, start)
+            log10 = np.zeros(len(code))
+            for k in range(8):
+                node, zeros, ones, which = _decided(code, times, k)
+                (top, *_), path = _shortened(node, zeros, ones, _explained(zeros, ones), DEPTH - NEAR)
+                mix, left = np.zeros(len(top)), np.ones(len(top))
+                for d, (known, known_mix, known_left) in enumerate(shared.value):
+                    if len(known):
+                        short = top >> 8 * (NEAR - d)
+                        at = np.minimum(np.searchsorted(known, short), len(known) - 1)
+                        there = known[at] == short
+                        mix, left = np.where(there, known_mix[at], mix), np.where(there, known_left[at], left)
+                for _, longer, weight, one in reversed(path):
+                    mix, left = (mix + left * weight * one)[longer], (left * (1 - weight))[longer]
+                one = (mix + left * _next_one(zeros, ones))[which]
+                log10 += np.log10(np.where(code >> (7 - k) & 1, one, 1 - one))
+            own = block >= 0
+            yield pa.record_batch([pa.array(block[own]), pa.array(codes[own]), pa.array(log10[row[own]])], names=["block", "code", "log10"])
+
+    both = counts.select("code", "times", F.lit(-1).alias("block")).union(asked.select("code", F.lit(0).cast("long"), "block"))
+    return _by_subtree(both).mapInArrow(run, "block int, code long, log10 double")
+
+
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for integers sorting is several times faster than the hash table of np.unique."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])[:len(x)]]
+
+
+def _asked(block: pa.Table) -> pa.Table:
+    """The distinct codes of a block of texts."""
+    found = np.zeros(0, np.int64)
+    for piece in pieces(block.to_batches()):
+        own = [_distinct(_codes(some)[0]) for some in runs(normalised(piece.column("text")), 1 << 20)]
+        found = _distinct(np.concatenate([found, *own]))
+    return pa.table({"block": pa.array(np.full(len(found), block["block"][0].as_py(), np.int32)), "code": found})
 
 
 def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -224,27 +255,39 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = words.where(F.col("times") * FREQUENT >= total)
     top = frequent.toArrow()
     order = np.argsort(top["code"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast((_learn_tree(counts.where("kind = 0")), top["code"].to_numpy().view(np.uint64)[order],
-                                           np.log10(top["times"].to_numpy()[order] + 1.0)))
+    shared = spark.sparkContext.broadcast((top["code"].to_numpy().view(np.uint64)[order], np.log10(top["times"].to_numpy()[order] + 1.0)))
     end_value = float(np.log10(ends + 1.0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, codes, values = shared.value
-        for batch in batches:
+    def run(block: pa.Table, logs: pa.Table) -> pa.Table:
+        codes, values = shared.value
+        log_codes, log10 = logs["code"].combine_chunks(), logs["log10"].to_numpy()
+        out = []
+        for batch in pieces(block.to_batches()):
             texts = normalised(batch.column("text"))
+            scores = []
+            for some in runs(texts, 1 << 21):
+                code, begin = _codes(some)
+                scores.append(np.add.reduceat(log10[pc.index_in(pa.array(code), log_codes).to_numpy()], begin))
             word, first = word_hashes(texts)
             at = np.minimum(np.searchsorted(codes, word), max(0, len(codes) - 1))
             there = codes[at] == word if len(codes) else np.zeros(len(word), bool)
             value = np.concatenate([[0.0], np.cumsum(np.where(there, values[at], 0.0) if len(codes) else np.zeros(len(word)))])
             seen = np.concatenate([[0], np.cumsum(there)])
             rare = pa.ListArray.from_arrays(pa.array((first - seen[first]).astype(np.int32)), pa.array(word[~there].view(np.int64)))
-            yield pa.record_batch([
+            out.append(pa.record_batch([
                 batch.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(np.diff(seen[first]) + (ends > 0)),
-                pa.array(np.diff(value[first]) + end_value), pa.array(tree.scores(texts)),
+                pa.array(np.diff(value[first]) + end_value), pa.array(np.concatenate(scores)),
                 pa.array(np.array([len(t) + 1 for t in texts], np.int64)), rare],
-                names=["doc_id", "n_tokens", "known", "value", "score", "bytes", "rare"])
-
-    each = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+                names=["doc_id", "n_tokens", "known", "value", "score", "bytes", "rare"]))
+        return pa.Table.from_batches(out)
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    asked = stored(dealt.groupBy("block").applyInArrow(_asked, "block int, code long"), "asked-codes")
+    logs = byte_logs(counts.where("kind = 0"), asked)
+    each = dealt.groupBy("block").cogroup(logs.groupBy("block")).applyInArrow(
         run, "doc_id long, n_tokens long, known long, value double, score double, bytes long, rare array<long>")
     each = stored(each.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rest = each.select("row", F.explode("rare").alias("code")).join(words.where(F.col("times") * FREQUENT < total), "code") \

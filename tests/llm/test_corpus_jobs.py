@@ -1,9 +1,12 @@
 """The corpus jobs against brute force, exact laws and held-out labels, on small made-up rows."""
 
+import functools
+import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.llm import (context_tree, decontamination, fingerprints, language_id, license_scan, line_dedup, mixing,
                           ngram_join, toxicity, url_filter)
@@ -168,10 +171,63 @@ def test_url_rules_and_templates(spark):
 def test_byte_probabilities_sum_to_one_and_learn(spark):
     docs = documents(spark, ["the cat sat on the mat"] * 30 + [None, "", "Zé"])
     counts = docs.select("text").mapInArrow(context_tree._counted, "kind int, code long, times long").groupBy("kind", "code").sum("times")
-    tree = context_tree._learn_tree(counts.where("kind = 0").withColumnRenamed("sum(times)", "times"))
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(1), 1, atol=1e-4)
-    seen, unseen = tree.scores([b"the cat sat", b"qxz jvk wpq"])
-    assert seen > unseen + 5
+    counts = counts.where("kind = 0").withColumnRenamed("sum(times)", "times")
+    contexts = counts.select((F.shiftright("code", 8)).alias("context")).union(spark.createDataFrame([(0x7A7A7A7A7A,), (0x2071717171,)], "context long"))
+    asked = contexts.distinct().crossJoin(spark.range(256)).select(F.lit(0).alias("block"), (F.shiftleft("context", 8) + F.col("id")).alias("code"))
+    sums = context_tree.byte_logs(counts, asked).groupBy(F.shiftright("code", 8)).agg(F.sum(F.pow(F.lit(10.0), "log10")).alias("sum")).toPandas()["sum"]
+    assert len(sums) > 20 and np.allclose(sums, 1, atol=1e-4)
+    asked = spark.createDataFrame([(0, "the cat sat"), (1, "qxz jvk wpq")], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in context_tree.language_scores(asked, docs).collect()}
+    assert got[0] > got[1] + 5
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    texts = ["the cat sat on the mat"] * 2000 + ["quick zebras jump"] * 2
+    asked = ["quick zebras jump", "the cat jumps", "", "Zé"]
+    counts = {}
+    for text, times in ((texts[0], 2000), (texts[-1], 2)):
+        data = b"\n" * 5 + text.encode() + b"\n"
+        for i in range(5, len(data)):
+            counts[data[i - 5:i], data[i]] = counts.get((data[i - 5:i], data[i]), 0) + times
+
+    def outcomes(context, decision):
+        """Zeros and ones of a decision, given as the bits before it, after a context."""
+        out = [0, 0]
+        for (before, byte), times in counts.items():
+            bits = f"{byte:08b}"
+            if before.endswith(context) and bits.startswith(decision):
+                out[int(bits[len(decision)])] += times
+        return out
+
+    @functools.cache
+    def weighted(context, decision):
+        zeros, ones = outcomes(context, decision)
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == 5:
+            return own, own
+        longer = {before[4 - len(context):] for before, _ in counts if before.endswith(context)}
+        return own, np.logaddexp(own, sum(weighted(c, decision)[1] for c in longer)) - math.log(2)
+
+    def chance_of_one(context, decision, length=0):
+        zeros, ones = outcomes(context[5 - length:], decision)
+        own = (ones + 0.5) / (zeros + ones + 1)
+        if length == 5:
+            return own
+        alone, both = weighted(context[5 - length:], decision)
+        share = math.exp(alone - math.log(2) - both)
+        return share * own + (1 - share) * chance_of_one(context, decision, length + 1)
+
+    def score(text):
+        data, total = b"\n" * 5 + text.encode().lower() + b"\n", 0.0
+        for i in range(5, len(data)):
+            bits = f"{data[i]:08b}"
+            for k in range(8):
+                one = chance_of_one(data[i - 5:i], bits[:k])
+                total += math.log10(one if bits[k] == "1" else 1 - one)
+        return total
+
+    got = {r["doc_id"]: r["score"] for r in context_tree.language_scores(documents(spark, asked), documents(spark, texts)).collect()}
+    assert np.allclose([got[i] for i in range(len(asked))], [score(t) for t in asked], atol=1e-4)
 
 
 def test_licence_wording(spark):
