@@ -3,11 +3,13 @@
 A line's neighbourhood is the line itself and what is left of it without any
 one word. Two lines are one word apart exactly if their neighbourhoods meet: at
 the same missing position if a word was replaced, or with one line being whole
-if a word was added.
+if a word was added. In scripts without spaces between words each character
+counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,21 +19,28 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.words import _BACK, _STEP, mix, pieces, powers, word_hashes
 
-#: Lines with fewer words stay: headings, list marks and sign-offs repeat without being copies.
+#: Lines with fewer words only go if they repeat exactly: one word is too much of them to be a small change.
 LEAST_WORDS = 8
+#: UTF-8 of Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1(?:[\x80\x81\x9e\x9f][\x80-\xbf]|\x82[\x80-\x9f])|\xe3[\x81-\x83\x87\x90-\xbf][\x80-\xbf]"
+                      rb"|[\xe4-\xe9][\x80-\xbf]{2}|\xef[\xa4-\xab][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2}")
+
+
+def _spaced(text: bytes) -> bytes:
+    return text if text.isascii() else UNSPACED.sub(rb" \g<0> ", text)
 
 
 class _Lines:
-    """The lines of some texts that are long enough to count as copies, with hashes of any part of them."""
+    """The lines of some texts that aren't blank, with hashes of any part of them."""
 
     def __init__(self, texts: list[bytes | None]):
-        lines = [(t or b"").split(b"\n") for t in texts]
+        lines = [_spaced(t or b"").split(b"\n") for t in texts]
         words, first = word_hashes([b" ".join(x.lower().split()) for own in lines for x in own])
         sizes = np.array([len(own) for own in lines], int)
         self.text = np.repeat(np.arange(len(texts)), sizes)
         self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.start, self.size = first[:-1], np.diff(first)
-        self.keep(self.size >= LEAST_WORDS)
+        self.keep(self.size > 0)
         self._up, self._down = powers(_STEP, len(words) + 1), powers(_BACK, len(words) + 1)
         self._total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self._up[:-1])])
 
@@ -72,8 +81,9 @@ class _Lines:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         lines = _Lines(batch.column("text").cast(pa.binary()).to_pylist())
-        halves = lines.halves().view(np.int64)
-        ends = pa.array(np.arange(len(halves) + 1, dtype=np.int32) * 4)
+        long = lines.size >= LEAST_WORDS
+        halves = lines.halves().view(np.int64)[long]
+        ends = pa.array(np.append(0, np.cumsum(long) * 4).astype(np.int32))
         yield pa.record_batch([batch.column("place").take(pa.array(lines.text)), pa.array(lines.number.astype(np.int32)),
                                pa.array(lines.whole().view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(halves.ravel()))],
                               names=["place", "line", "whole", "halves"])
@@ -129,7 +139,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the long lines that aren't among those to keep."""
+    """Texts without the lines that aren't among those to keep; blank lines stay."""
     for batch in pieces(batches):
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         kept = [set(k or ()) for k in batch.column("lines").to_pylist()]
@@ -149,10 +159,12 @@ def _rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with each text's repeated lines removed, and removed_lines, their number.
 
-    A line of at least LEAST_WORDS words goes if an equal line comes earlier, or
-    one that differs by one added, missing or replaced word; letter case of A-Z
-    and the amount of white space don't count. Earlier means in a document with
-    a smaller doc_id or higher up in the same one. Other lines stay as they are.
+    A line goes if an equal line comes earlier; if both have at least LEAST_WORDS
+    words, also if they differ by one added, missing or replaced word. Letter
+    case of A-Z and the amount of white space don't count, nor does white space
+    beside characters of scripts without spaces between words, each of which is
+    a word here. Earlier means in a document with a smaller doc_id or higher up
+    in the same one. Blank lines and all others stay as they are.
     A null text stays null. Rows with a null doc_id come first in order. Of
     repeated rows with one doc_id and text, all keep the same lines. Other
     columns are kept; one named removed_lines is replaced.

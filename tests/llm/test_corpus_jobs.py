@@ -70,7 +70,7 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_repeated_lines_match_brute_force(spark):
     draw = random.Random(2)
-    lines = [[draw.choice("abcdefgh") * 3 for _ in range(draw.randint(6, 12))] for _ in range(12)]
+    lines = [[draw.choice("abcdefgh") * 3 for _ in range(draw.randint(n, 12))] for n in [6] * 12 + [1] * 4]
     texts = [None, ""]
     for _ in range(30):
         own = []
@@ -93,15 +93,21 @@ def test_repeated_lines_match_brute_force(spark):
         kept = []
         for line in (t or "").split("\n"):
             words = line.lower().split()
-            if len(words) < line_dedup.LEAST_WORDS or not any(near(words, s) for s in seen):
+            if not words or not any(words == s or min(len(words), len(s)) >= line_dedup.LEAST_WORDS and near(words, s) for s in seen):
                 kept.append(line)
-            if len(words) >= line_dedup.LEAST_WORDS:
-                seen.append(words)
+            seen.append(words)
         want.append(None if t is None else "\n".join(kept))
     got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_short_lines_and_lines_without_spaces_go_if_they_repeat(spark):
+    texts = ["All rights reserved.\n\nfirst", "second\n\nall  rights reserved.", "今天的天气非常好我们去公园\nวันนี้อากาศดีมาก",
+             "今天的天气非常好我们去学园\nวันนี้อากาศดีมาก\n今天好", "今天坏\nthird"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(5)] == [texts[0], "second\n", texts[2], "今天好", texts[4]]
+
+
 def test_passages_survive_replaced_words_and_leave_others_alone(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(5))

@@ -16,7 +16,7 @@ def test_each_stage_takes_its_own_and_leaves_the_rest(spark, tmp_path):
     repeated = " ".join(word("aa") for _ in range(40))
 
     texts = {i: lines(w, 3) for i, w in plain.items()}
-    texts[40] = lines(plain[7][:60] + ["bababa"] + plain[7][61:], 3)
+    texts[40] = lines(plain[7][:60] + ["bababa"] + plain[7][61:], 4)  # broken differently, so that no line repeats
     texts[41] = lines([word("aa") for _ in range(40)] + item[:12] + ["mumumu"] + item[13:], 3)
     texts[42], texts[43], texts[44], texts[45] = None, "", " \n ", "12 34 !"
     texts[1] += "\n" + repeated
