@@ -1,8 +1,8 @@
-"""Licence notices in documents, found by conditional compression.
+"""Licence notices in documents, found by wording and confirmed by conditional compression.
 
-A block of text is compressed on its own and with each known notice as a raw
-dictionary. The notice that saves most is the likeliest, and the words by which
-the block differs from it decide.
+Each known notice is aligned with the words of a text, wherever they stand in
+its lines, so that missing and added words count least. A copy counts if few
+words differ and if it compresses better with the notice as a raw dictionary.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,17 @@ NOTICES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
     "CC0-1.0": ["Licensed under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
-#: A block without any of these words can't be a notice.
+#: Every notice has one of these words.
 CUES = r"(?i)licen[cs]e|permission|copyright|redistribut"
-#: So many in a hundred of a notice's words must be in the block, in order.
+#: So many in a hundred of a notice's words must be in a copy, in order; it may add as many as it may lack.
 SHARE = 85
 
 
+WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+
+
 def wording(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower())
+    return [w.lower() for w in WORD.findall(text)]
 
 
 def differences(notice: list[str], block: list[str]) -> tuple[list[str], list[str]]:
@@ -55,38 +59,103 @@ def differences(notice: list[str], block: list[str]) -> tuple[list[str], list[st
     return missing, added
 
 
+def _copies(notice: np.ndarray, words: np.ndarray) -> list[tuple[int, int]]:
+    """First word and end of each stretch of `words` that may be a copy of the notice, the nearest of those that overlap.
+
+    A row of the alignment holds, for each end, the differences so far in the
+    high bits, and in the low ones how far before the last word the stretch begins.
+    """
+    one, n = 1 << 32, len(words)
+    ends = np.arange(n + 1)
+    row = n - ends
+    for word in notice:
+        lower = row + one
+        lower[1:] = np.minimum(lower[1:], np.where(words == word, row[:-1], lower[1:]))
+        row = np.minimum.accumulate(lower - ends * one) + ends * one
+    differences, start = row >> 32, n - (row & (one - 1))
+    found: list[tuple[int, int]] = []
+    near = np.flatnonzero(differences * 100 <= 2 * (100 - SHARE) * len(notice))
+    for end in near[np.argsort(differences[near], kind="stable")].tolist():
+        if all(end <= a or start[end] >= b for a, b in found):
+            found.append((int(start[end]), end))
+    return found
+
+
+class _Notices:
+    def __init__(self):
+        self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.known = [(name, wording(text)) for name, texts in NOTICES.items() for text in texts]
+        self.number = {w: k for k, w in enumerate(sorted({w for _, own in self.known for w in own}))}
+        self.numbers = [np.array([self.number[w] for w in own]) for _, own in self.known]
+        self.with_notice = [zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+            " ".join(own).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, own in self.known]
+        #: No copy has more words.
+        self.longest = max(len(own) for _, own in self.known) * (200 - SHARE) // 100 + 1
+
+    def near_cues(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """Stretches of words that hold all copies, each around neighbouring cues."""
+        start = end = 0
+        for k in (k for k, w in enumerate(words) if re.search(CUES, w)):
+            if k - self.longest > end:
+                if end:
+                    yield start, end
+                start = k - self.longest
+            end = k + self.longest
+        if end:
+            yield start, min(end, len(words))
+
+    def of(self, text: str) -> list[tuple]:
+        """First and last line, license, saved, missing, added and block of each notice in a text."""
+        places = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in places]
+        found = []
+        for start, end in self.near_cues(words):
+            part = np.array([self.number.get(w, -1) for w in words[start:end]])
+            for k, own in enumerate(self.numbers):
+                if 100 * np.isin(own, part).sum() < SHARE * len(own):
+                    continue
+                for a, b in _copies(own, part):
+                    copy = words[start + a:start + b]
+                    missing, added = differences(self.known[k][1], copy)
+                    raw = " ".join(copy).encode("utf-8", "surrogatepass")
+                    size = len(self.alone.compress(raw))
+                    saved = size - len(self.with_notice[k].compress(raw))
+                    if saved > 0 and 100 * max(len(missing), len(added)) <= (100 - SHARE) * len(own):
+                        found.append((2 * (len(missing) + len(added)) - len(own), start + a, start + b, k, saved / size, missing, added))
+        # Of notices that share words of the text, the one with most words in common counts.
+        kept: list[tuple] = []
+        for x in sorted(found, key=lambda x: x[:4]):
+            if all(x[2] <= y[1] or x[1] >= y[2] for y in kept):
+                kept.append(x)
+        out = []
+        for _, a, b, k, saved, missing, added in sorted(kept, key=lambda x: x[1]):
+            first, last = places[a][0], places[b - 1][1]
+            line = text.count("\n", 0, first)
+            out.append((line, line + text.count("\n", first, last), self.known[k][0], saved, " ".join(missing), " ".join(added), text[first:last]))
+        return out
+
+
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
-    known = [(name, text, wording(text), zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, texts in NOTICES.items() for text in texts]
+    notices = _Notices()
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.string(), pa.string(), pa.string()]
     for batch in batches:
-        out = []
-        for doc, number, block in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "line", "block")]):
-            raw, words = block.encode("utf-8", "surrogatepass"), wording(block)
-            size = len(alone.compress(raw))
-            ranked = sorted(((size - len(with_notice.compress(raw)), name, text, own) for name, text, own, with_notice in known),
-                            key=lambda x: (-x[0], x[1], x[2]))
-            # Several notices can save as much; the nearest wording among the best three counts.
-            best = min(((len(m) + len(a), k, m, a) for k, (m, a) in enumerate(differences(x[3], words) for x in ranked[:3])), key=lambda x: x[:2])
-            saved, name, text, own = ranked[best[1]]
-            if saved > 0 and 100 * (len(own) - len(best[2])) >= SHARE * len(own) and 100 * len(best[3]) <= (100 - SHARE) * len(own):
-                out.append((doc, number, name, saved / size, " ".join(best[2]), " ".join(best[3]), block))
-        types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.string(), pa.string(), pa.string()]
+        out = [(doc, *x) for doc, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text")]) for x in notices.of(text)]
         yield pa.record_batch([pa.array([r[k] for r in out], t) for k, t in enumerate(types)],
-                              names=["doc_id", "line", "license", "saved", "missing", "added", "block"])
+                              names=["doc_id", "line", "last_line", "license", "saved", "missing", "added", "block"])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """The licence notices in every line of every text: doc_id, line, license, saved, missing, added and block.
-
-    `saved` is the share of the compressed size that the notice as a dictionary
-    saves; `missing` and `added` are the words in which the line's wording
-    differs from the notice's. Null and empty texts have no notice. Repeated
-    rows give repeated results, also with a null doc_id.
+    """The licence notices in every text: doc_id, line, last_line, license, saved, missing, added and block.
+
+    A notice can go over several lines, from `line` to `last_line`, and stand
+    inside longer ones; `block` is its text. `saved` is the share of the
+    compressed size that the notice as a dictionary saves; `missing` and `added`
+    are the words in which the block's wording differs from the notice's. Null
+    and empty texts have no notice. Repeated rows give repeated results, also
+    with a null doc_id.
     """
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    return lines.where(F.col("block").rlike(CUES)).mapInArrow(
-        _scanned, "doc_id long, line int, license string, saved double, missing string, added string, block string")
+    return docs.where(F.col("text").rlike(CUES)).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _scanned, "doc_id long, line int, last_line int, license string, saved double, missing string, added string, block string")
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

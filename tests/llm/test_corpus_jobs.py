@@ -3,6 +3,7 @@
 import functools
 import math
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -242,6 +243,17 @@ def test_licence_wording(spark):
     assert got == {(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0")}
 
 
+def test_every_notice_is_found_wrapped():
+    draw = random.Random(9)
+    other = lambda n: " ".join("".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    notices = license_scan._Notices()
+    for name, texts in license_scan.NOTICES.items():
+        for text in texts:
+            wrapped = "/*\n * " + "\n * ".join(textwrap.wrap(text, 40)) + "\n */\n" + other(50)
+            (line, last, license, *_), = notices.of(wrapped)
+            assert (line, last, license) == (1, len(textwrap.wrap(text, 40)), name)
+
+
 def test_network_gradients_match_differences():
     draw = np.random.default_rng(1)
     net = toxicity.Network()
