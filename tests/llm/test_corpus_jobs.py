@@ -243,7 +243,7 @@ def test_licence_wording(spark):
     assert got == {(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0")}
 
 
-def test_every_notice_is_found_wrapped():
+def test_every_notice_is_found_wrapped_or_inside_a_long_line():
     draw = random.Random(9)
     other = lambda n: " ".join("".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(n))
     notices = license_scan._Notices()
@@ -252,6 +252,10 @@ def test_every_notice_is_found_wrapped():
             wrapped = "/*\n * " + "\n * ".join(textwrap.wrap(text, 40)) + "\n */\n" + other(50)
             (line, last, license, *_), = notices.of(wrapped)
             assert (line, last, license) == (1, len(textwrap.wrap(text, 40)), name)
+            (_, _, license, _, missing, added, block), = notices.of(f"{other(4000)} {text} {other(4000)}")
+            assert license == name and not missing and not added and block in text
+    both = f"{other(9)} Released under the MIT License. Licensed under CC BY 4.0. {other(9)}"
+    assert [x[2] for x in notices.of(both)] == ["MIT", "CC-BY-4.0"]
 
 
 def test_network_gradients_match_differences():
