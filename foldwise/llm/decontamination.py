@@ -37,6 +37,20 @@ def _seeds(spans: DataFrame) -> DataFrame:
     return spans.withColumn("seed", F.explode(F.array(*seeds)))
 
 
+def _with_longest(lines: DataFrame) -> DataFrame:
+    """Adds same_words and low, the matches and the first match of the longest passage among the sorted positions `words`.
+
+    A passage goes from the beginning of one run of matches to the end of the
+    same or a later run, and SHARE in a hundred of its words match.
+    """
+    places = "sequence(0, size(words) - 1)"
+    lines = lines.withColumn("starts", F.expr(f"filter({places}, i -> i = 0 or words[i] > words[i - 1] + 1)"))
+    lines = lines.withColumn("ends", F.expr(f"filter({places}, i -> i = size(words) - 1 or words[i + 1] > words[i] + 1)"))
+    last = f"array_max(filter(ends, b -> b >= a and (b - a + 1) * 100 >= (words[b] - words[a] + 1) * {SHARE}))"
+    longest = F.expr(f"array_min(transform(starts, a -> named_struct('less', a - 1 - {last}, 'low', words[a])))")
+    return lines.withColumn("longest", longest).withColumn("same_words", -F.col("longest.less")).withColumn("low", F.col("longest.low"))
+
+
 def passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item: doc_id, item_id, first_word, same_words and item_words.
 
@@ -60,9 +74,9 @@ def passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = found.join(items, "seed").select("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift"),
                                            F.explode(same).alias("word")).where("word is not null")
     lines = met.groupBy("doc_id", "item_id", "item_words", "shift").agg(
-        F.count_distinct("word").alias("same_words"), F.min("word").alias("low"), F.max("word").alias("high"))
+        F.array_sort(F.collect_set("word")).alias("words"))
     enough = F.least(F.lit(100 * WORDS), F.col("item_words") * SHARE)
-    good = lines.where((F.col("same_words") * 100 >= enough) & (F.col("same_words") * 100 >= (F.col("high") - F.col("low") + 1) * SHARE))
+    good = _with_longest(lines.where(F.size("words") * 100 >= enough)).where(F.col("same_words") * 100 >= enough)
     best = F.min(F.struct((-F.col("same_words")).alias("less"), (F.col("shift") + F.col("low")).alias("first_word"), "item_words"))
     return good.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", "best.first_word", (-F.col("best.less")).alias("same_words"), "best.item_words")

@@ -121,6 +121,18 @@ def test_passages_survive_replaced_words_and_leave_others_alone(spark):
     assert set(got) == {(0, 1), (1, 1)} and got[0, 1] == (50, 30) and got[1, 1][1] >= 25
 
 
+def test_passages_around_a_replaced_middle(spark):
+    draw = random.Random(12)
+    some = lambda n: ["".join(draw.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    item = some(60)
+    # Ends of an item around other words; parts that are long enough only together; and parts too far apart for that.
+    texts = [item[:20] + some(20) + item[40:], item[:9] + some(3) + item[12:21], some(4) + item[:9] + some(9) + item[18:27],
+             item[:15] + some(25) + item[40:50] + some(2) + item[52:]]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r["doc_id"]: (r["first_word"], r["same_words"]) for r in decontamination.passages(documents(spark, map(" ".join, texts)), bench).collect()}
+    assert got == {0: (0, 20), 1: (0, 18), 3: (40, 18)}
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(4)
     say = lambda parts: " ".join("".join(draw.choice(parts) for _ in range(3)) for _ in range(40))
