@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from foldwise.llm.words import _STEP, mix
 
 GRAM = 16
-WINDOW = 64
+#: Small, so that short texts have several chosen hashes too.
+WINDOW = 16
 #: Characters that one numpy pass works on.
 RUN_CHARS = 1 << 18
 

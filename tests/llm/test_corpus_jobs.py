@@ -170,6 +170,15 @@ def test_winnowing_guarantee_and_rightmost_ties():
     assert at.tolist() == list(range(fingerprints.WINDOW - 1, 200 - fingerprints.GRAM + 1)) and len(short) == 1 and not len(none)
 
 
+def test_short_near_copies_share_chosen_hashes():
+    draw = random.Random(13)
+    random_text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    for n in range(41, 400):
+        text = random_text(n)
+        (a, _), (b, _) = fingerprints.winnow([text, text[:n - n // 4] + random_text(n // 4)])
+        assert fingerprints.likeness(a, b) > 0
+
+
 def test_next_document_follows_across_parts(spark, tmp_path):
     texts = [f"{i} " * (i % 7) for i in range(50)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
