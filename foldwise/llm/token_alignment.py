@@ -16,20 +16,21 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.words import pieces
 
-#: A unit begins at a space that follows a word and comes before one.
-UNIT = re.compile(r"(?<=\S)(?= )")
+#: The space before a unit, which follows a word.
+UNIT = re.compile(r"(?<=\S) ")
 #: Bytes of text that are tokenized together.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 23
 
 
 class ByteTokenizer:
@@ -53,20 +54,22 @@ class ByteTokenizer:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, units: list[str]) -> list[list[int]]:
-        """Token ids of each unit. Many units are encoded as one text, as the end of a unit is also the end of a token."""
-        out: list[list[int]] = []
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all units, each with a space before it, and how many each has.
+
+        Many units are encoded as one text, as the end of a unit is also the end of a token.
+        """
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        size = np.array(list(map(len, self.bytes)))
         for k in range(0, len(units), 1000):
             some = units[k:k + 1000]
             # White space at a unit's end would meet the next unit's.
-            joined = not any(u[-1:].isspace() for u in some)
-            for encoded, own in zip(self._tokenizer.encode_batch_fast(["".join(some)] if joined else some, add_special_tokens=False),
-                                    [some] if joined else [[u] for u in some]):
-                ids = encoded.ids
-                ends = np.cumsum([len(self.bytes[i]) for i in ids])
-                cuts = np.searchsorted(ends, np.cumsum([len(u.encode()) for u in own]), "right").tolist()
-                out += [ids[a:b] for a, b in zip([0, *cuts], cuts)]
-        return out
+            parts = [some] if not any(u[-1:].isspace() for u in some) else [[u] for u in some]
+            for encoded, own in zip(self._tokenizer.encode_batch_fast([" " + " ".join(x) for x in parts], add_special_tokens=False), parts):
+                ids.append(np.array(encoded.ids, np.int32))
+                ends = np.cumsum([len(u.encode()) + 1 for u in own])
+                counts.append(np.diff(np.searchsorted(np.cumsum(size[ids[-1]]), ends, "right"), prepend=0))
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 class PieceTokenizer:
@@ -85,17 +88,20 @@ class PieceTokenizer:
         from sentencepiece import SentencePieceProcessor
         return SentencePieceProcessor(model_proto=self.contents)
 
-    def encode(self, units: list[str]) -> list[list[int]]:
-        return self._tokenizer.encode([u[1:] for u in units], num_threads=1)
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all units, each with a space before it, and how many each has."""
+        ids = self._tokenizer.encode(units, num_threads=1)
+        counts = np.array(list(map(len, ids)), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.int32, counts.sum()), counts
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "_tokenizer"}
 
 
 def units_of(text: str) -> list[str]:
-    """The text with a space before it, cut where both tokenizers end a token; white space at the end stays with the last word."""
+    """The text cut at spaces, without them, where both tokenizers end a token; white space at the end stays with the last word."""
     body = text.rstrip()
-    units = UNIT.split(" " + body) if body else [" "]
+    units = UNIT.split(body)
     units[-1] += text[len(body):]
     return units
 
@@ -117,6 +123,13 @@ def _spread(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return which, np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size) + first[which]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs."""
+    values = np.sort(values)
+    at = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[at], np.diff(at, append=len(values))
+
+
 def _ends(size: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(size))
 
@@ -128,7 +141,7 @@ class Piece:
     """
 
     STORED = "a_ids", "a_count", "b_ids", "b_count", "units", "unit_count"
-    SCHEMA = "piece long, doc_id array<long>, " + ", ".join(f"{name} binary" for name in STORED)
+    SCHEMA = "piece long, doc_id array<long>, pair binary, docs binary, " + ", ".join(f"{name} binary" for name in STORED)
 
     def __init__(self, arrays: list[np.ndarray]):
         self.a_ids, self.a_count, self.b_ids, self.b_count, self.units, self.unit_count = arrays
@@ -139,19 +152,18 @@ class Piece:
         rows = pa.array([u for own in cut for u in own], pa.string()).dictionary_encode()
         units, size = rows.indices.to_numpy(), np.array([len(own) for own in cut], np.int64)
         distinct = rows.dictionary.to_pylist()
-        plain = [u.encode() for u in distinct]
-        tokens, changed = [], np.zeros(len(distinct), bool)
-        for t in (a, b):
-            ids = t.encode(distinct)
-            changed |= np.array([b"".join([t.bytes[i] for i in own]) != u for own, u in zip(ids, plain)], bool)
-            tokens.append(ids)
+        tokens, changed = [t.encode(distinct) for t in (a, b)], np.zeros(len(distinct), bool)
+        for t, (ids, count) in zip((a, b), tokens):
+            written = [t.bytes[i] for i in ids.tolist()]
+            if b"".join(written) != "".join([" " + u for u in distinct]).encode():
+                ends = _ends(count).tolist()
+                changed |= np.array([b"".join(written[a:b]) != b" " + u.encode() for a, b, u in zip(ends, ends[1:], distinct)], bool)
         text = np.repeat(np.arange(len(size)), size)
         lost = np.bincount(text, changed[units], len(size)) > 0
         arrays = []
-        for ids in tokens:
-            own = [x if not c else [] for x, c in zip(ids, changed.tolist())]
-            arrays += [np.array([i for x in own for i in x], np.int32), np.array([len(x) for x in own], np.int32)]
-        return cls([*arrays, units[~lost[text]].astype(np.int32), np.where(lost, 0, size).astype(np.int32)])
+        for ids, count in tokens:
+            arrays += [ids[~np.repeat(changed, count)], np.where(changed, 0, count)]
+        return cls([x.astype(np.int32) for x in (*arrays, units[~lost[text]], np.where(lost, 0, size))])
 
     def align(self, a: ByteTokenizer, b: PieceTokenizer) -> None:
         """Find the groups of all units, and their links: unit, pair of ids and number of times."""
@@ -162,8 +174,7 @@ class Piece:
         self.group_unit[self.a_group] = np.repeat(np.arange(len(self.a_count)), self.a_count)
         self.group_links = np.bincount(self.a_group, minlength=n) * np.bincount(self.b_group, minlength=n)
         # An id that a group has many times comes once here, so that long groups stay small.
-        (a_own, a_times), (b_own, b_times) = (np.unique(g << 32 | ids, return_counts=True) for g, ids in
-                                              ((self.a_group, self.a_ids.astype(np.int64)), (self.b_group, self.b_ids.astype(np.int64))))
+        (a_own, a_times), (b_own, b_times) = (_distinct(g << 32 | ids) for g, ids in ((self.a_group, self.a_ids), (self.b_group, self.b_ids)))
         b_first = np.searchsorted(b_own >> 32, np.arange(n + 1))
         group = a_own >> 32
         left, right = _spread(b_first[group], b_first[group + 1] - b_first[group])
@@ -175,10 +186,10 @@ class Piece:
         """How many texts have each pair linked."""
         first = np.searchsorted(self.link_unit, np.arange(len(self.a_count) + 1))
         text = np.repeat(np.arange(len(self.unit_count)), self.unit_count)
-        own = np.unique(text * len(self.a_count) + self.units)
+        own, _ = _distinct(text * len(self.a_count) + self.units)
         text, unit = np.divmod(own, max(1, len(self.a_count)))
         which, link = _spread(first[unit], first[unit + 1] - first[unit])
-        seen = np.unique(text[which] * len(self.pairs) + self.link_pair[link])
+        seen, _ = _distinct(text[which] * len(self.pairs) + self.link_pair[link])
         return np.bincount(seen % max(1, len(self.pairs)), minlength=len(self.pairs))
 
     def by_text(self, value: np.ndarray) -> np.ndarray:
@@ -198,48 +209,42 @@ class Piece:
         side = np.repeat([0, 1], [len(self.a_ids), len(self.b_ids)])
         order = np.lexsort((side, group))
         group, side = group[order], side[order]
-        mark = np.where(group[1:] != group[:-1], ";", np.where(side[1:] != side[:-1], "|", ",")).tolist()
-        written = [f"{i}{m}" for i, m in zip(ids[order].tolist(), [*mark, ";"])]
-        ends = _ends(self.a_count.astype(np.int64) + self.b_count).tolist()
-        units = pa.array(["".join(written[a:b])[:-1] for a, b in zip(ends, ends[1:])], pa.string())
+        mark = np.where(group[1:] != group[:-1], 2, side[1:] != side[:-1])
+        ends = _ends(self.a_count.astype(np.int64) + self.b_count)
+        before = np.concatenate([[3], mark])[:len(ids)]
+        before[ends[:-1][ends[:-1] < ends[1:]]] = 3  # a unit's first token
+        written = pc.binary_join_element_wise(pa.array([",", "|", ";", ""]).take(pa.array(before)), pa.array(ids[order]).cast(pa.string()), "")
+        units = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), written), "")
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(_ends(self.unit_count).astype(np.int32)), units.take(pa.array(self.units))), ";")
 
 
-def _opened(row: pa.Table, a: ByteTokenizer, b: PieceTokenizer) -> Piece:
-    piece = Piece([np.frombuffer(row[name][0].as_buffer(), np.int32) for name in Piece.STORED])
-    piece.align(a, b)
-    return piece
-
-
 def _encoding(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = shared.value
         for k, batch in enumerate(pieces(batches, PIECE_BYTES)):
             if batch.num_rows:
                 piece = Piece.encoded(batch.column("text").to_pylist(), a, b)
+                piece.align(a, b)
+                docs = piece.documents_by_pair()
                 ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
-                yield pa.record_batch([pa.array([TaskContext.get().partitionId() << 32 | k]), ids,
-                                       *[pa.array([getattr(piece, name).tobytes()], pa.binary()) for name in Piece.STORED]],
-                                      names=["piece", "doc_id", *Piece.STORED])
+                arrays = [piece.pairs[docs > 0], docs[docs > 0], *[getattr(piece, name) for name in Piece.STORED]]
+                yield pa.record_batch([pa.array([TaskContext.get().partitionId() << 32 | k]), ids, *[pa.array([x.tobytes()], pa.binary()) for x in arrays]],
+                                      names=["piece", "doc_id", "pair", "docs", *Piece.STORED])
     return run
 
 
-def _pairs(shared) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = pa.Table.from_batches([batch.slice(k, 1)])
-                piece = _opened(row, *shared.value)
-                docs = piece.documents_by_pair()
-                some = docs > 0
-                yield pa.record_batch([pa.array(np.full(some.sum(), row["piece"][0].as_py())), pa.array(piece.pairs[some] >> 32),
-                                       pa.array(piece.pairs[some] & 0xFFFFFFFF), pa.array(docs[some])], names=["piece", "a", "b", "docs"])
-    return run
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, pair, docs in zip(*[batch.column(name).to_pylist() for name in ("piece", "pair", "docs")]):
+            pair = np.frombuffer(pair, np.int64)
+            yield pa.record_batch([pa.array(np.full(len(pair), number)), pa.array(pair >> 32), pa.array(pair & 0xFFFFFFFF),
+                                   pa.array(np.frombuffer(docs, np.int64))], names=["piece", "a", "b", "docs"])
 
 
 def _results(shared) -> Callable:
     def run(row: pa.Table, counts: pa.Table) -> pa.Table:
-        piece = _opened(row, *shared.value)
+        piece = Piece([np.frombuffer(row[name][0].as_buffer(), np.int32) for name in Piece.STORED])
+        piece.align(*shared.value)
         pair = counts["a"].to_numpy() << 32 | counts["b"].to_numpy()
         at = np.searchsorted(piece.pairs, pair)
         docs, best = np.zeros(len(piece.pairs), np.int64), np.zeros(len(piece.pairs), np.int64)
@@ -279,11 +284,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # The shuffled pieces are read three times, for counting, for asking for the counts, and for the results.
     encoded = texts.mapInArrow(_encoding(shared), Piece.SCHEMA).repartition("piece")
-    asked = encoded.mapInArrow(_pairs(shared), "piece long, a long, b long, docs long")
+    asked = encoded.mapInArrow(_pairs, "piece long, a long, b long, docs long")
     counts = asked.groupBy("a", "b").agg(F.sum("docs").alias("docs"))
-    # One row for each id of side A, so never more than its vocabulary.
-    best = F.broadcast(asked.groupBy("a", "b").agg(F.sum("docs").alias("docs")).groupBy("a").agg(F.max("docs").alias("best")))
-    answers = asked.select("piece", "a", "b").join(counts.join(best, "a"), ["a", "b"])
+    # An id of side A has at most one row for each id of side B.
+    counts = counts.withColumn("best", F.max("docs").over(Window.partitionBy("a")))
+    answers = asked.select("piece", "a", "b").join(counts, ["a", "b"])
     return encoded.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
         _results(shared), "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 

@@ -36,9 +36,9 @@ def test_units_give_the_tokens_of_whole_texts(tokenizers, texts):
     for text in texts:
         want = whole(tokenizers, text)
         units = units_of(text)
-        assert "".join(units) == " " + text
+        assert " ".join(units) == text
         if want[0]:
-            assert tuple([i for own in t.encode(units) for i in own] for t in tokenizers) == tuple(want)
+            assert [t.encode(units)[0].tolist() for t in tokenizers] == list(want)
 
 
 def by_hand(tokenizers, texts):
