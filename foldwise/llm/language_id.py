@@ -18,8 +18,8 @@ from foldwise.llm.words import Run, pieces, runs
 
 #: Labelled documents that are learned from, per language, as drawn by a hash of their id.
 SAMPLE = 1500
-#: Known words and n-grams: the most frequent ones of the sample.
-ENTRIES = 1 << 19
+#: Words and n-grams of two characters and more are known if the sample has them so often: once is as good as never.
+LEAST_TIMES = 2
 #: Length of the longest character n-grams.
 LONGEST = 5
 
@@ -118,8 +118,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     if sizes:
         rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counts = rows.mapInArrow(_counted, "lang string, n int, gram long, times long") \
-        .groupBy("lang", "n", "gram").agg(F.sum("times").alias("times")).where("times > 1 or n = 1")
-    return LanguageModel(counts.orderBy(F.desc("times"), "lang", "n", "gram").limit(ENTRIES).toArrow())
+        .groupBy("lang", "n", "gram").agg(F.sum("times").alias("times")).where((F.col("times") >= LEAST_TIMES) | (F.col("n") == 1))
+    return LanguageModel(counts.toArrow())
 
 
 def tell_languages(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import _BACK, _STEP, mix, pieces, powers, word_hashes
+from foldwise.llm.words import mix, pieces, powers_to, word_hashes
 
 #: Lines with fewer words only go if they repeat exactly: one word is too much of them to be a small change.
 LEAST_WORDS = 8
@@ -41,7 +41,7 @@ class _Lines:
         self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.start, self.size = first[:-1], np.diff(first)
         self.keep(self.size > 0)
-        self._up, self._down = powers(_STEP, len(words) + 1), powers(_BACK, len(words) + 1)
+        self._up, self._down = powers_to(len(words) + 1)
         self._total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self._up[:-1])])
 
     def keep(self, some: np.ndarray) -> None:

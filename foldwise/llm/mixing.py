@@ -28,20 +28,29 @@ def _tokens(text: Column) -> Column:
     return F.coalesce(F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")), F.lit(0)).cast("long")
 
 
+def _with(value: Column, body) -> Column:
+    """`body` of a value that is computed once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+
 def _weights(sizes: Column, exponent: Column) -> Column:
     """Normalised weights: sizes to the power of the exponent."""
-    power = lambda x: F.pow(x / F.array_max(sizes), exponent)
-    return F.transform(sizes, lambda x: power(x) / F.aggregate(sizes, F.lit(0.0), lambda s, y: s + power(y)))
+    powers = _with(F.array_max(sizes), lambda top: F.transform(sizes, lambda x: F.pow(x / top, exponent)))
+    return _with(powers, lambda own: _with(_sum(own), lambda total: F.transform(own, lambda x: x / total)))
 
 
 def _fits(sizes: Column, exponent: Column, evenness: float, passes: float) -> Column:
     """Whether the mix at an exponent repeats no source too often."""
-    total = F.aggregate(sizes, F.lit(0.0), lambda s, y: s + y)
-    return F.forall(F.zip_with(_weights(sizes, exponent), sizes, lambda w, x: w * total / x), lambda r: r <= passes)
+    return _with(_sum(sizes), lambda total: F.forall(
+        F.zip_with(_weights(sizes, exponent), sizes, lambda w, x: w * total / x), lambda r: r <= passes))
 
 
 def _entropy(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda s, w: s - F.when(w > 0, w * F.log(w)).otherwise(0.0))
+    return -_sum(F.transform(weights, lambda w: F.when(w > 0, w * F.log(w)).otherwise(0.0)))
 
 
 def _bisected(wanted) -> Column:
@@ -66,8 +75,8 @@ def source_weights(sizes: DataFrame, evenness: float = EVENNESS, passes: float =
                        (1 - _bisected(lambda d: _fits(size, 1 - d, evenness, passes))).alias("least"))
     rows = rows.select("all", "sizes", F.greatest("even", "least").alias("exponent"))
     rows = rows.select("all", "exponent", F.array_max("sizes").alias("top"),
-                       F.aggregate("sizes", F.lit(0.0), lambda s, x: s + F.pow(x / F.array_max(size), F.col("exponent"))).alias("norm"),
-                       F.aggregate("sizes", F.lit(0.0), lambda s, x: s + x).alias("total"))
+                       _with(F.array_max(size), lambda top: _sum(F.transform(size, lambda x: F.pow(x / top, F.col("exponent"))))).alias("norm"),
+                       _sum(size).alias("total"))
     one = rows.select(F.explode("all").alias("one"), "exponent", "top", "norm", "total")
     weight = F.when(F.col("one.tokens") > 0, F.pow(F.col("one.tokens") / F.col("top"), F.col("exponent")) / F.col("norm")).otherwise(0.0)
     return one.select(F.col("one.source").alias("source"), F.col("one.tokens").cast("long").alias("tokens"), "total",

@@ -198,7 +198,8 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     scores are alike. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    labelled = labelled.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    labelled = labelled.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic")) \
+        .join(docs.select("doc_id"), "doc_id", "left_semi")  # labels of absent documents would use up the sample
     drawn = [labelled.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for kind in ("toxic", "not toxic")]
     # At most 2 * SAMPLE rows, also as a broadcast.
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").toArrow().sort_by("doc_id")

@@ -32,10 +32,11 @@ def powers(base: int, n: int) -> np.ndarray:
 
 _BYTE[10] = _BYTE[32]  # a text's ends are like any other end of a word
 
-_UP, _DOWN = powers(_STEP, 4 * RUN_BYTES), powers(_BACK, 4 * RUN_BYTES)
+_UP, _DOWN = powers(_STEP, RUN_BYTES + 8), powers(_BACK, RUN_BYTES + 8)
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hashes' base and of its inverse."""
     return (_UP[:n], _DOWN[:n]) if n <= len(_UP) else (powers(_STEP, n), powers(_BACK, n))
 
 
@@ -64,7 +65,7 @@ def runs(texts: list[bytes], most: int = RUN_BYTES) -> Iterator[list[bytes]]:
         yield run
 
 
-def pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in consecutive pieces of about `most` bytes of text, so that what is derived from a piece stays small."""
     for batch in batches:
         upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
@@ -83,7 +84,7 @@ class Run:
         line = np.flatnonzero(self.data[cut] == 10)
         #: Index of each text's first word, and of the end.
         self.first = np.concatenate([[0], np.cumsum(full)])[line]
-        self._up, self._down = _powers_to(len(self.data) + 1)
+        self._up, self._down = powers_to(len(self.data) + 1)
         self._total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE[self.data] * self._up[:-1], out=self._total[1:])
 

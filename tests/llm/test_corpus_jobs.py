@@ -159,6 +159,12 @@ def test_mix_reaches_its_evenness_and_budget(spark):
         assert count.max() - count.min() <= 1 and not own.duplicated(["doc_id", "mix_pass"]).any()
 
 
+def test_weights_of_a_thousand_sources(spark):
+    sizes = spark.createDataFrame([(f"s{i}", 10 + i * i) for i in range(1000)], "source string, tokens long")
+    w = np.array([r["weight"] for r in mixing.source_weights(sizes, 0.97, 1e9).collect()])
+    assert abs(w.sum() - 1) < 1e-9 and abs(-(w * np.log(w)).sum() - 0.97 * np.log(1000)) < 1e-6
+
+
 def test_winnowing_guarantee_and_rightmost_ties():
     draw = random.Random(6)
     random_text = lambda n: "".join(draw.choice("abcdé 😀") for _ in range(n))
@@ -309,7 +315,8 @@ def test_toxic_texts_are_told_by_one_word(spark):
         if i % 3 == 0:
             words[draw.randrange(60)] = "vile" + draw.choice(["ra", "no", "ti"])
         rows.append(" ".join(words))
-    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (201, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (201, None)]
+                                   + [(i, i % 2) for i in range(1000, 30_000)], "doc_id long, toxic int")
     got = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(documents(spark, rows + [None, ""]), labels).collect()}
     assert np.mean([(got[i] >= 0.7) == (i % 3 == 0) for i in range(200, 300)]) > 0.95 and got[300] < 0.7 and got[301] < 0.7
 
