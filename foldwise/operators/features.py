@@ -60,12 +60,13 @@ def distinct_value_counts(df: DataFrame, group_cols: list[str], columns: dict[st
             .withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0)).cast("bigint")))
 
 
-def categorical_flags(df: DataFrame, group_cols: list[str], columns: dict[str, T.DataType]) -> DataFrame:
+def categorical_flags(df: DataFrame, group_cols: list[str], columns: dict[str, T.DataType],
+                      nan_is_value: bool = False) -> DataFrame:
     """Which columns are categorical: text always; integers with distinct < 5% of rows (strict).
 
-    ``n_distinct`` counts distinct non-null values; NaN is a value here.
+    ``n_distinct`` counts distinct values; null is missing, and NaN too unless ``nan_is_value``.
     """
-    counts = distinct_value_counts(df, group_cols, columns, nan_is_value=True)
+    counts = distinct_value_counts(df, group_cols, columns, nan_is_value)
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     text = [c for c, t in columns.items() if isinstance(t, T.StringType)]
     ints = [c for c, t in columns.items() if isinstance(t, INTEGER_TYPES)]
@@ -550,7 +551,7 @@ FROM m JOIN lv ON m.fold = lv.fold AND m.column_name = lv.column_name
 INFER_CATEGORICALS_SQL = _DEDUPED + """, t AS (SELECT * FROM r WHERE split = 'train'),
 n AS (SELECT fold, count(*) AS n FROM t GROUP BY fold),
 d AS (""" + "\nUNION ALL\n".join(
-    f"SELECT fold, '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct "
+    f"SELECT fold, '{c}' AS column_name, count(DISTINCT {_nan_null(c) if c in tb.RENTAL_REAL else c}) AS n_distinct "
     f"FROM t GROUP BY fold" for c in tb.RENTAL_FEATURES) + """)
 SELECT d.fold, d.column_name, d.n_distinct,
        CASE WHEN d.column_name IN ('season', 'year', 'holiday', 'workingday', 'weather') THEN true

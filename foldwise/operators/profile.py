@@ -122,7 +122,7 @@ def route_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     for dataset, df, label in sources:
         types = {c: t for c, t in _types(df).items() if c not in tb.POSITION and c != label}
         train = df.filter(F.col("split") == "train")
-        flags = categorical_flags(train, ["fold"], types)
+        flags = categorical_flags(train, ["fold"], types, nan_is_value=True)
         agg = flags.groupBy("fold").agg(F.avg(F.col("is_categorical").cast("double")).alias("cat_share"),
                                         F.max("n_distinct").alias("max_distinct"))
         agg = agg.select(F.lit(dataset).alias("dataset"), "fold", "cat_share", "max_distinct")
@@ -132,11 +132,15 @@ def route_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
-    """Per rental fold and split: positions, labelled positions, label mean and most frequent labels."""
+    """Per rental fold and split: positions, labelled positions, label mean and most frequent labels.
+
+    A position is labelled if it has a label row, also one whose count is null.
+    """
     feats = tb.rental_features(spark, tables_dir).select(*tb.POSITION)
-    labelled = feats.join(tb.rental_targets(spark, tables_dir), on=tb.POSITION, how="left")
+    labels = tb.rental_targets(spark, tables_dir).withColumn("_labelled", F.lit(True))
+    labelled = feats.join(labels, on=tb.POSITION, how="left")
     sizes = labelled.groupBy("fold", "split").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("count").alias("n_labelled"),
+        F.count(F.lit(1)).alias("n_rows"), F.count("_labelled").alias("n_labelled"),
         F.avg(F.col("count").cast("double")).alias("label_mean"))
     freq = (labelled.filter(F.col("count").isNotNull()).groupBy("fold", "split", "count")
             .agg(F.count(F.lit(1)).alias("_freq")))
@@ -190,8 +194,8 @@ def approx_winsorize(spark: SparkSession, tables_dir: str, accuracy: int = QUANT
 
 DATASET_SUMMARY_SQL = """
 WITH r AS (SELECT DISTINCT fold, split, row_index FROM rental_features),
-     j AS (SELECT r.*, t.count FROM r LEFT JOIN rental_targets t USING (fold, split, row_index)),
-     s AS (SELECT fold, split, count(*) AS n_rows, count(count) AS n_labelled, avg(count) AS label_mean
+     j AS (SELECT r.*, t.count, t.labelled IS NOT NULL AS labelled FROM r LEFT JOIN (SELECT *, true AS labelled FROM rental_targets) t USING (fold, split, row_index)),
+     s AS (SELECT fold, split, count(*) AS n_rows, count(*) FILTER (WHERE labelled) AS n_labelled, avg(count) AS label_mean
            FROM j GROUP BY fold, split),
      fq AS (SELECT fold, split, count AS v, count(*) AS c FROM j WHERE count IS NOT NULL GROUP BY ALL),
      tp AS (SELECT fold, split, list(v ORDER BY c DESC, v ASC)[1:5] AS top FROM fq GROUP BY fold, split)

@@ -221,3 +221,24 @@ def test_results_survive_repartitioning(spark, small_dir, name):
     b = fn(spark, small_dir).toPandas()
     cols = list(a.columns)
     assert a.sort_values(cols).reset_index(drop=True).equals(b.sort_values(cols).reset_index(drop=True))
+
+
+def _rental_store(spark, folder, rows, labels):
+    """A fold store of made-up rental rows, given as (row_index, windspeed), and labels, as (row_index, count)."""
+    full = [{"fold": 1, "split": "train", "row_index": i, "windspeed": w} for i, w in rows]
+    spark.createDataFrame([tuple(r.get(f.name) for f in tb.RENTAL_FEATURES_SCHEMA.fields) for r in full], tb.RENTAL_FEATURES_SCHEMA) \
+        .write.parquet(f"{folder}/rental_features.parquet")
+    spark.createDataFrame([(1, "train", i, c) for i, c in labels], "fold int, split string, row_index bigint, count bigint") \
+        .write.parquet(f"{folder}/rental_targets.parquet")
+
+
+def test_nan_is_missing_when_values_are_counted(spark, scratch):
+    _rental_store(spark, scratch, [(0, 1.5), (1, math.nan), (2, None), (3, 2.5), (4, 1.5)], [])
+    got = {r["column_name"]: r["n_distinct"] for r in features.infer_categoricals(spark, scratch).collect()}
+    assert got["windspeed"] == 2 and got["temp"] == 0
+
+
+def test_label_rows_with_a_null_count_are_labelled(spark, scratch):
+    _rental_store(spark, scratch, [(i, 0.0) for i in range(5)], [(0, 7), (1, None), (2, 7), (3, 1)])
+    got = profile.dataset_summary(spark, scratch).first()
+    assert (got["n_rows"], got["n_labelled"], got["label_mean"], got["top_labels"]) == (5, 4, 5.0, [7, 1])
