@@ -33,8 +33,6 @@ CATEGORICAL_SPACE = {"learning_rate": ("log", 0.01, 0.3), "max_depth": ("int", 4
 NETWORK_SPACE = {"n_d": ("int", 8, 64), "lr": ("log", 1e-4, 0.1), "weight_decay": ("log", 1e-6, 1e-3)}
 BAGGING_SPACE = {"n_bootstrap": ("int", 10, 20), "sample_frac": ("uniform", 0.6, 0.9)}
 
-TRIALS_SCHEMA = "trial_number int, params map<string,double>, value double, state string"
-
 
 # ---------------------------------------------------------------------------
 # Training rows
@@ -71,10 +69,6 @@ def _prepare(train: DataFrame, *others: DataFrame) -> tuple[PipelineModel, list[
     return prep, outs
 
 
-def _save_trials(spark: SparkSession, rows: list[tuple], path: str) -> None:
-    spark.createDataFrame(rows, TRIALS_SCHEMA).write.mode("errorifexists").parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # Boosting with early stopping
 # ---------------------------------------------------------------------------
@@ -168,9 +162,6 @@ def tune_gbt_categorical(spark: SparkSession, tables_dir: str, budget: Budget =
     return spark.read.parquet(f"{out_dir}/trials")
 
 
-FIXED_PARAMS = {"learning_rate": 0.1, "max_depth": 5}
-
-
 def cross_validate_rows(rows: DataFrame, params: dict, k: int = 10, seed: int = 42, rounds: int = 30,
                         parallelism: int = 8) -> tuple[DataFrame, DataFrame]:
     """Per-fold R² of one parameter set and the out-of-fold predictions.
@@ -187,45 +178,6 @@ def cross_validate_rows(rows: DataFrame, params: dict, k: int = 10, seed: int =
     return scores, oof
 
 
-def cross_validate(spark: SparkSession, tables_dir: str, params: dict | None = None, k: int = 10, seed: int = 42,
-                   rounds: int = 30, out_dir: str | None = None) -> DataFrame:
-    """k-fold R² of one fixed parameter set on the labelled house-listing training rows.
-
-    The out-of-fold predictions are kept under ``out_dir``.
-    """
-    rows = house_training_rows(spark, tables_dir)
-    scores, oof = cross_validate_rows(rows, params or FIXED_PARAMS, k, seed, rounds)
-    out_dir = out_dir or work_path(spark, "cross-validate")
-    oof.write.parquet(f"{out_dir}/oof_predictions")
-    scores.write.parquet(f"{out_dir}/scores")
-    return spark.read.parquet(f"{out_dir}/scores")
-
-
-PARAM_SEARCH_SPACE = {"learning_rate": ("log", 0.01, 0.3), "max_depth": ("int", 3, 8),
-                      "subsample": ("uniform", 0.5, 1.0)}
-
-
-def param_search(spark: SparkSession, tables_dir: str, space: dict | None = None, n_trials: int = 100,
-                 k: int = 10, seed: int = 42, rounds: int = 30, out_dir: str | None = None) -> DataFrame:
-    """Seeded search over integer, uniform and log-uniform ranges scored by cross-validation.
-
-    A failed fit is recorded as a FAIL trial and the search goes on. The
-    trials table is written under ``out_dir``.
-    """
-    rows = house_training_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    trials = []
-    for t, params in enumerate(draw_params(space or PARAM_SEARCH_SPACE, n_trials, seed)):
-        try:
-            scores, _ = cross_validate_rows(rows, params, k, seed, rounds)
-            value = scores.agg(F.avg("r2")).first()[0]
-            trials.append((t, params, float(value), "COMPLETE"))
-        except Exception:
-            trials.append((t, params, None, "FAIL"))
-    out_dir = out_dir or work_path(spark, "param-search")
-    _save_trials(spark, trials, f"{out_dir}/trials")
-    return spark.read.parquet(f"{out_dir}/trials")
-
-
 def base_regressor(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """The untuned default regressor fitted on raw house-listing training columns; every test row predicted."""
     rows = house_training_rows(spark, tables_dir)
