@@ -404,63 +404,6 @@ def _should_prune(curve: list[float], completed: list[list[float]], min_complete
     return None
 
 
-def tune_bagging(spark: SparkSession, tables_dir: str, n_trials: int = 30, seed: int = 42, min_complete: int = 5,
-                 parallelism: int = 8, search_trees: int = 10, search_depth: int = 10,
-                 out_dir: str | None = None) -> DataFrame:
-    """Search bagging settings by out-of-bag R² with median pruning between replicates; retrain the best.
-
-    Replicates of a trial are fitted in parallel batches; after each batch
-    the running curve is checked against the median of completed trials at
-    the same step, exactly as if replicates ran one by one. ``search_trees``
-    and ``search_depth`` size the members fitted during the search; the best
-    trial is retrained with full-size members.
-    """
-    rows, prep, indexed, n = _prepared_rental(spark, tables_dir)
-    results, completed = [], []
-    for t, params in enumerate(draw_params(BAGGING_SPACE, n_trials, seed)):
-        n_boot, frac = int(params["n_bootstrap"]), float(params["sample_frac"])
-        curve: list[float] = []
-        pruned_at = None
-        done = 0
-        oobs = []
-        while done < n_boot and pruned_at is None:
-            batch = list(range(done + 1, min(done + parallelism, n_boot) + 1))
-            _, oob, _ = bag(indexed, n, batch, frac, seed + t, parallelism, search_trees, search_depth)
-            oobs.append(oob)
-            so_far = oobs[0]
-            for o in oobs[1:]:
-                so_far = so_far.unionByName(o)
-            done = batch[-1]
-            reps = list(range(1, done + 1))
-            got = {r["replicate"]: r["oob_r2"] for r in running_oob_r2(so_far, reps).collect()}
-            curve = [got[r] for r in reps]
-            # A trial that has run all its replicates is complete, whatever the last one shows.
-            pruned_at = _should_prune(curve[:n_boot - 1], completed, min_complete)
-        for o in oobs:
-            o.unpersist()
-        if pruned_at is None:
-            state, steps = "COMPLETE", n_boot
-            completed.append(curve)
-        else:
-            state, steps = "PRUNED", pruned_at + 1
-        results.append((t, n_boot, frac, state, steps, float(curve[steps - 1]), curve[:steps]))
-    best = max((r for r in results if r[3] == "COMPLETE"), key=lambda r: (r[5], -r[0]))
-    replicates = list(range(1, best[1] + 1))
-    learners, oob, _ = bag(indexed, n, replicates, best[2], seed + best[0], parallelism)
-    out_dir = out_dir or work_path(spark, "tune-bagging")
-    md.WeightedEnsemble(bagging_members(prep, learners, replicates), inputs=_features_of(rows)).save(
-        spark, f"{out_dir}/model")
-    trials = spark.createDataFrame(
-        [r[:6] for r in results],
-        "trial_number int, n_bootstrap int, sample_frac double, state string, steps_run int, value double")
-    trials.write.parquet(f"{out_dir}/trials")
-    spark.createDataFrame([(r[0], [float(v) for v in r[6]]) for r in results],
-                          "trial_number int, curve array<double>").write.parquet(f"{out_dir}/curves")
-    oob.unpersist()
-    indexed.unpersist()
-    return spark.read.parquet(f"{out_dir}/trials")
-
-
 # ---------------------------------------------------------------------------
 # One member per stored fold
 # ---------------------------------------------------------------------------
