@@ -485,25 +485,3 @@ def nested_cv_network(rows: DataFrame, k: int, n_trials: int, seed: int, paralle
     out = parallel(one, range(1, k + 1), parallelism)
     folded.unpersist()
     return out
-
-
-def train_nested_cv_network(spark: SparkSession, tables_dir: str, k: int = 10, n_trials: int = 20, seed: int = 42,
-                            parallelism: int = 8, epochs: int = 30, out_dir: str | None = None) -> DataFrame:
-    """Nested CV of the network family on the material training rows; per-fold models saved with scalers."""
-    rows = material_rows(spark, tables_dir).filter(F.col("split") == "train").drop("split")
-    results = nested_cv_network(rows, k, n_trials, seed, parallelism, epochs)
-    out_dir = out_dir or work_path(spark, "nested-cv-network")
-    members = [(f"fold_{f:02d}", m, 1.0 / len(results)) for f, _, _, _, m, _, _ in results]
-    unscale = {f"fold_{f:02d}": (mean, std) for f, _, _, _, _, mean, std in results}
-    md.WeightedEnsemble(members, unscale, inputs=_features_of(rows)).save(spark, f"{out_dir}/model")
-    table = spark.createDataFrame([(f, int(nt), int(nv), r2) for f, nt, nv, r2, _, _, _ in results],
-                                  "cv_fold int, n_train bigint, n_valid bigint, r2 double")
-    table.write.parquet(f"{out_dir}/fold_scores")
-    scores = [r2 for _, _, _, r2, _, _, _ in results]
-    mean_r2 = sum(scores) / len(scores)
-    std_r2 = math.sqrt(sum((s - mean_r2) ** 2 for s in scores) / len(scores))
-    append_metrics(spark.createDataFrame(
-        [("network", "network", f"fold_{f}/final_val_r2", 0, float(r2)) for f, _, _, r2, _, _, _ in results]
-        + [("network", "network", "mean_cv_r2", 0, mean_r2), ("network", "network", "std_cv_r2", 0, std_r2)],
-        "run_id string, family string, tag string, step bigint, value double"), f"{out_dir}/run_metrics")
-    return spark.read.parquet(f"{out_dir}/fold_scores")
