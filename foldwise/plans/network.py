@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import r2_aggregates, r2_from_aggregates
+from foldwise.functions.sums import matrix, summed
 from foldwise.operators.logs import append_metrics
 from foldwise.operators.sampling import kfold_frame
 from foldwise.plans import linear
@@ -70,7 +71,7 @@ class Shape:
 def _batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         if batch.num_rows:
-            yield batch.column(0).to_numpy(), linear._matrix(batch.column(1), width), batch.column(2).to_numpy()
+            yield batch.column(0).to_numpy(), matrix(batch.column(1), width), batch.column(2).to_numpy()
 
 
 def train(rows: DataFrame, shape: Shape, scales: dict[int, tuple[int, float, float]], rates: list[float], decays: list[float],
@@ -98,7 +99,7 @@ def train(rows: DataFrame, shape: Shape, scales: dict[int, tuple[int, float, flo
                 if isinstance(total, np.ndarray):
                     yield pa.record_batch([pa.array([f], pa.int64()), pa.array([total])], names=["grp", "products"])
 
-        sums = linear.summed(rows.select("cv_fold", "x", "label").mapInArrow(add_up, "grp long, products array<double>"))
+        sums = summed(rows.select("cv_fold", "x", "label").mapInArrow(add_up, "grp long, products array<double>"))
         shared.unpersist()
         changed = {}
         for f, w in weights.items():
@@ -121,7 +122,7 @@ def held_out_errors(rows: DataFrame, shape: Shape, scales: dict[int, tuple], wei
                 errors = shape.predict(shared.value[f], x[own]) - (y[own, None] - mean) / deviation
                 yield pa.record_batch([pa.array([f], pa.int64()), pa.array([(errors**2).sum(0)])], names=["grp", "products"])
 
-    return linear.summed(rows.select("cv_fold", "x", "label").mapInArrow(add_up, "grp long, products array<double>"))
+    return summed(rows.select("cv_fold", "x", "label").mapInArrow(add_up, "grp long, products array<double>"))
 
 
 def predict_folds(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:

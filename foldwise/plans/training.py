@@ -19,8 +19,9 @@ from foldwise.functions.columns import r2_aggregates, r2_from_aggregates
 from foldwise.functions.ordering import rank_within
 from foldwise.operators.logs import append_metrics
 from foldwise.operators.sampling import holdout_frame, kfold_frame
+from foldwise.plans import boosting
 from foldwise.plans import models as md
-from foldwise.plans.tuning import Budget, best_round, cv_boosted, cv_predictions, draw_params, parallel, r2_of
+from foldwise.plans.tuning import Budget, best_round, cv_predictions, draw_params, parallel, r2_of
 from foldwise.session import work_path
 from foldwise.sources import tables as tb
 
@@ -30,6 +31,7 @@ NUMERIC_SPACE = {"learning_rate": ("log", 0.01, 0.2), "max_depth": ("int", 3, 15
                  "colsample": ("uniform", 0.5, 1.0)}
 CATEGORICAL_SPACE = {"learning_rate": ("log", 0.01, 0.3), "max_depth": ("int", 4, 12),
                      "border_count": ("int", 32, 255)}
+TREE_SPACES = {"catboost": CATEGORICAL_SPACE, "lightgbm": NUMERIC_SPACE}
 NETWORK_SPACE = {"n_d": ("int", 8, 64), "lr": ("log", 1e-4, 0.1), "weight_decay": ("log", 1e-6, 1e-3)}
 BAGGING_SPACE = {"n_bootstrap": ("int", 10, 20), "sample_frac": ("uniform", 0.6, 0.9)}
 
@@ -73,25 +75,6 @@ def _prepare(train: DataFrame, *others: DataFrame) -> tuple[PipelineModel, list[
 # Boosting with early stopping
 # ---------------------------------------------------------------------------
 
-def grow_until_stalled(train: DataFrame, valid: DataFrame, params: dict, max_rounds: int, patience: int,
-                       first_chunk: int = 200, seed: int = 42) -> tuple[list[float], int, int]:
-    """Grow boosted trees until the validation loss has not improved for ``patience`` rounds.
-
-    Fits grow in doubling chunks (the first k trees of a longer fit are the
-    k-round fit), so the loss after each round comes from
-    ``evaluateEachIteration`` without one fit per round. Returns the curve up
-    to the stopping round, the best round and the stopping round (1-based).
-    """
-    rounds = min(first_chunk, max_rounds)
-    while True:
-        model = md.gbt(params, rounds, seed).fit(train)
-        curve = list(model.evaluateEachIteration(valid, "squared"))
-        best, stop = best_round(curve, patience)
-        if stop < len(curve) or rounds >= max_rounds:
-            return curve[:stop], best, stop
-        rounds = min(rounds * 2, max_rounds)
-
-
 def early_stopped_boosting(spark: SparkSession, tables_dir: str, max_rounds: int = 1000, patience: int = 100,
                            params: dict | None = None, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Boosted trees grown round by round on rental rows, stopped ``patience`` rounds after the best
@@ -101,9 +84,10 @@ def early_stopped_boosting(spark: SparkSession, tables_dir: str, max_rounds: int
     split = holdout_frame(rows, KEY, 0.10, seed)
     train, valid = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "holdout")
     _, (xt, xv) = _prepare(train, valid)
-    curve, best, _ = grow_until_stalled(xt, xv, params, max_rounds, patience, seed=seed)
+    curve = boosting.holdout_curve(xt, xv, params, max_rounds, patience, seed)
+    best, _ = best_round(curve, patience)
     out_dir = out_dir or work_path(spark, "early-stopped-boosting")
-    final = md.pipeline(_features_of(rows), [md.gbt(params, best, seed)]).fit(rows)
+    final = md.pipeline(_features_of(rows), [boosting.Booster(params, best, seed)]).fit(rows)
     final.write().save(f"{out_dir}/model")
     curve_df = spark.createDataFrame([(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)],
                                      "round int, valid_l2 double, is_best boolean")
@@ -117,31 +101,33 @@ def early_stopped_boosting(spark: SparkSession, tables_dir: str, max_rounds: int
 # Tuned boosters
 # ---------------------------------------------------------------------------
 
-def tune_boosted(rows: DataFrame, space: dict, budget: Budget, seed: int = 42) -> tuple[list[tuple], dict, int]:
-    """Seeded search of boosted-tree settings by k-fold R² with early stopping.
+def tune_boosted(rows: DataFrame, spaces: dict[str, dict], budget: Budget, seed: int = 42) -> dict[str, tuple[list[tuple], dict, int]]:
+    """Seeded search of boosted-tree settings in each of `spaces`, by k-fold R² with early stopping.
 
-    Preparation is fitted once on all rows; every trial's folds fit in
-    parallel. Returns (trial_number, params, cv_r2, best_rounds) rows, the best
-    parameters and their rounds (highest R², earliest trial on ties).
+    Preparation is fitted once on all rows, without their labels, and all
+    spaces share the passes over the rows. Gives, for each space,
+    (trial_number, params, cv_r2, best_rounds) rows, the best parameters and
+    their rounds (highest R², earliest trial on ties).
     """
-    folded = kfold_frame(rows, KEY, budget.k_folds, seed)
-    _, (x,) = _prepare(folded)
-    trials = []
-    for t, params in enumerate(draw_params(space, budget.n_trials, seed)):
-        cv_r2, rounds, _ = cv_boosted(x, lambda r, p=params: md.gbt(p, r, seed), budget)
-        trials.append((t, params, float(cv_r2), int(rounds)))
+    _, (x,) = _prepare(kfold_frame(rows, KEY, budget.k_folds, seed))
+    drawn = {name: draw_params(space, budget.n_trials, seed) for name, space in spaces.items()}
+    scores = iter(boosting.cross_validate(x, [p for own in drawn.values() for p in own], budget.k_folds, budget.max_rounds, budget.patience, seed))
     x.unpersist()
-    best = max(trials, key=lambda r: (r[2], -r[0]))
-    return trials, best[1], best[3]
+    out = {}
+    for name, own in drawn.items():
+        trials = [(t, params, *next(scores)) for t, params in enumerate(own)]
+        best = max(trials, key=lambda r: (r[2], -r[0]))
+        out[name] = trials, best[1], best[3]
+    return out
 
 
 def tune_gbt_numeric(spark: SparkSession, tables_dir: str, budget: Budget = Budget(), seed: int = 42,
                      out_dir: str | None = None) -> DataFrame:
     """Tune boosted trees on the rental training rows by k-fold R² with early stopping; refit the best."""
     rows = rental_training_rows(spark, tables_dir)
-    trials, best, rounds = tune_boosted(rows, NUMERIC_SPACE, budget, seed)
+    trials, best, rounds = tune_boosted(rows, {"own": NUMERIC_SPACE}, budget, seed)["own"]
     out_dir = out_dir or work_path(spark, "tune-gbt-numeric")
-    md.pipeline(_features_of(rows), [md.gbt(best, rounds, seed)]).fit(rows) \
+    md.pipeline(_features_of(rows), [boosting.Booster(best, rounds, seed)]).fit(rows) \
         .write().save(f"{out_dir}/model")
     df = spark.createDataFrame(trials, "trial_number int, params map<string,double>, cv_r2 double, best_rounds int")
     df.write.parquet(f"{out_dir}/trials")
@@ -152,9 +138,9 @@ def tune_gbt_categorical(spark: SparkSession, tables_dir: str, budget: Budget =
                          out_dir: str | None = None) -> DataFrame:
     """Tune the second boosted-tree family (rate, depth, bins) on house listings; refit the best."""
     rows = house_training_rows(spark, tables_dir)
-    trials, best, rounds = tune_boosted(rows, CATEGORICAL_SPACE, budget, seed)
+    trials, best, rounds = tune_boosted(rows, {"own": CATEGORICAL_SPACE}, budget, seed)["own"]
     out_dir = out_dir or work_path(spark, "tune-gbt-categorical")
-    md.pipeline(_features_of(rows), [md.gbt(best, rounds, seed)]).fit(rows) \
+    md.pipeline(_features_of(rows), [boosting.Booster(best, rounds, seed)]).fit(rows) \
         .write().save(f"{out_dir}/model")
     df = spark.createDataFrame([(t, p, r) for t, p, r, _ in trials],
                                "trial_number int, params map<string,double>, cv_r2 double")
@@ -197,9 +183,8 @@ def train_tree_models_job(spark: SparkSession, tables_dir: str, budget: Budget =
     train, hold = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "holdout")
     columns = _features_of(train)
     fitted = {}
-    for name, space in (("catboost", CATEGORICAL_SPACE), ("lightgbm", NUMERIC_SPACE)):
-        _, best, rounds = tune_boosted(train, space, budget, seed)
-        fitted[name] = (best, rounds, md.pipeline(columns, [md.gbt(best, rounds, seed)]).fit(train))
+    for name, (_, best, rounds) in tune_boosted(train, TREE_SPACES, budget, seed).items():
+        fitted[name] = (best, rounds, md.pipeline(columns, [boosting.Booster(best, rounds, seed)]).fit(train))
     scored = hold
     for name, (_, _, m) in fitted.items():
         scored = md.predict(m, scored, f"p_{name}")
@@ -214,7 +199,7 @@ def train_tree_models_job(spark: SparkSession, tables_dir: str, budget: Budget =
     chosen = max(order, key=lambda c: (scores[c], -order.index(c)))
     members = ["catboost", "lightgbm"] if chosen == "ensemble" else [chosen]
     weight = 1.0 / len(members)
-    final = [(m, md.pipeline(_features_of(rows), [md.gbt(fitted[m][0], fitted[m][1], seed)]).fit(rows), weight)
+    final = [(m, md.pipeline(_features_of(rows), [boosting.Booster(fitted[m][0], fitted[m][1], seed)]).fit(rows), weight)
              for m in members]
     out_dir = out_dir or work_path(spark, "tree-models")
     md.WeightedEnsemble(final, inputs=_features_of(rows)).save(spark, f"{out_dir}/model")
