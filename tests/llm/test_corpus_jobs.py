@@ -202,6 +202,62 @@ def test_url_rules_and_templates(spark):
     assert got[0]["host"] == "a.example.net" and got[2]["path"] == "/de/2" and (got[5]["host"], got[6]["path"], got[7]["host"]) == ("", "", "h")
 
 
+def template_tree(pages, template="", level=0):
+    """Templates of one host's pages (path segments, blocked or None), told by recursion over lists."""
+    paths = {tuple(p) for p, _ in pages}
+    if len(pages) < url_filter.SUPPORT or max(map(len, paths)) <= level or len(paths) < 2:
+        return [(p, template + "/**" * (len(p) > level)) for p, _ in pages]
+    of = lambda p: p[level] if len(p) > level else ""
+    branches = {}
+    for p, blocked in pages:
+        branches.setdefault(of(p), []).append(blocked)
+    groups, last = [], None
+    stats = []
+    for segment, own in branches.items():
+        if len(own) >= url_filter.SUPPORT and 100 * len(own) >= len(pages):
+            labels = [b for b in own if b is not None]
+            share = (sum(labels) + 0.5) / (len(labels) + 1)
+            stats.append((len(labels) >= url_filter.SUPPORT, share, segment, share * (1 - share) / (len(labels) + 1)))
+    for known, share, segment, error in sorted(stats):
+        if known and last and share - last[0] <= url_filter.ALIKE * (error + last[1]) ** 0.5:
+            groups[-1].append(segment)
+        else:
+            groups.append([segment])
+        last = (share, error) if known else None
+    groups.append([s for s in branches if not any(s in g for g in groups)])
+    out = []
+    for k, group in enumerate(groups):
+        some = [(p, b) for p, b in pages if of(p) in group]
+        if some:
+            out += template_tree(some, template + "/" + ("*" if k == len(groups) - 1 else "|".join(sorted(group))), level + 1)
+    return out
+
+
+def test_templates_match_recursion_at_any_depth(spark):
+    draw = np.random.default_rng(8)
+    paths = [["abcd"[min(3, int(draw.exponential()))] if draw.random() < 0.9 else str(k) for _ in range(draw.integers(0, 7))] for k in range(500)]
+    rules = {"h.test/a/": "block", "h.test/b/": "allow", "h.test/c/a/": "block", "h.test/c/b/": "block", "h.test/c/c/": "allow"}
+    pages = spark.createDataFrame([(i, "http://h.test/" + "/".join(p)) for i, p in enumerate(paths)], "page_id long, url string")
+    got = url_filter.judged_urls(pages, rules).collect()
+    label = lambda rule: None if rule is None else int(rules[rule] == "block")
+    expected = template_tree([([s for s in r["path"].split("/") if s], label(r["rule"])) for r in got])
+    assert len(got) == 500 and max(r["template"].count("/") for r in got) > 4
+    assert sorted(("/".join(p), t) for p, t in expected) == sorted(("/".join(s for s in r["path"].split("/") if s), r["template"]) for r in got)
+
+
+def test_urls_are_blocked_on_labelled_evidence_only(spark):
+    rules = {"bad.test/": "block", "mixed.test/x/y/z/w/ads/1": "block", "mixed.test/x/y/z/w/news/1": "allow"} | {f"s{k}.test/": "block" for k in range(30)}
+    urls = [f"http://bad.test/p/{k}" for k in range(100)] + [f"http://unknown.test/p/{k}" for k in range(20)]
+    urls += [f"http://mixed.test/x/y/z/w/{kind}/{k}" for kind in ("ads", "news") for k in range(100, 200)]
+    urls += [f"http://mixed.test/x/y/z/w/{kind}/{k}" for kind in ("ads", "news") for k in range(200, 240)]
+    urls += [f"http://s{k}.test/casino/{i}" for k in range(30) for i in range(6)] + [f"http://new.test/casino/{i}" for i in range(6)]
+    got = url_filter.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    told = lambda part: {r["verdict"] for r in got if r["rule"] is None and part in r["host"] + r["path"]}
+    assert told("unknown.test") == {"allow"}  # another host's blocked pages say nothing about it
+    assert told("w/ads/") == {"block"} and told("w/news/") == {"allow"}  # the fifth segment decides
+    assert told("new.test") == {"block"}  # thirty hosts have the template, all blocked
+
+
 def test_byte_probabilities_sum_to_one_and_learn(spark):
     docs = documents(spark, ["the cat sat on the mat"] * 30 + [None, "", "Zé"])
     counts = docs.select("text").mapInArrow(context_tree._counted, "kind int, code long, times long").groupBy("kind", "code").sum("times")
