@@ -21,8 +21,10 @@ from foldwise.llm.words import Run, runs
 
 #: Labelled documents of each kind that are learned from, as drawn by a hash of their id.
 SAMPLE = 1500
-#: Words of a window, and from one window's beginning to the next; neighbours overlap.
-WINDOW, STRIDE = 32, 24
+#: Words of a window. One begins at each word of a text that so many follow.
+WINDOW = 32
+#: Windows that the network reads at a time.
+PIECE = 4096
 #: Character n-grams, a space on either side of the word included.
 GRAMS = (4, 5)
 #: Units in each direction.
@@ -78,15 +80,37 @@ class Evidence:
         return out / 4, which, first
 
 
-def windows(which: np.ndarray, first: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each window of each text, filled up with `none`, and each text's first window."""
-    sizes = np.diff(first)
-    count = np.maximum(np.ceil((sizes - WINDOW) / STRIDE).astype(int), 0) + 1
-    start = np.cumsum(count) - count
-    text = np.repeat(np.arange(len(sizes)), count)
-    at = (first[text] + STRIDE * (np.arange(len(text)) - start[text]))[:, None] + np.arange(WINDOW)
-    inside = at < first[text + 1][:, None]
-    return np.where(inside, np.append(which, none)[np.where(inside, at, len(which))], none), start
+class Windows:
+    """All windows of a run's texts: where each begins and ends, how many words with evidence it has, and texts' first windows."""
+
+    def __init__(self, evidence: np.ndarray, which: np.ndarray, first: np.ndarray):
+        count = np.maximum(np.diff(first) - WINDOW, 0) + 1
+        self.first = np.cumsum(count) - count
+        text = np.repeat(np.arange(len(count)), count)
+        self.start = first[text] + np.arange(len(text)) - self.first[text]
+        self.end = np.minimum(self.start + WINDOW, first[text + 1])
+        self.which, self.none = np.append(which, len(evidence) - 1), len(evidence) - 1
+        before = np.concatenate([[0], np.cumsum((evidence != 0).any(1)[which])])
+        self.known = before[self.end] - before[self.start]
+
+    def words(self, some: np.ndarray) -> np.ndarray:
+        """Words of some windows; short ones are filled up with the one that stands for no word."""
+        at = self.start[some, None] + np.arange(WINDOW)
+        inside = at < self.end[some, None]
+        return np.where(inside, self.which[np.where(inside, at, 0)], self.none)
+
+
+def text_odds(network: "Network", evidence: np.ndarray, which: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log odds of each text's highest window.
+
+    Windows without any evidence look alike to the network, so it reads one of them for all.
+    """
+    own = Windows(evidence, which, first)
+    odds = np.repeat(network.forward(evidence, np.full((1, WINDOW), own.none)), len(own.start))
+    some = np.flatnonzero(own.known)
+    for k in range(0, len(some), PIECE):
+        odds[some[k:k + PIECE]] = network.forward(evidence, own.words(some[k:k + PIECE]))
+    return np.maximum.reduceat(odds, own.first)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -178,8 +202,9 @@ def learn_toxicity(texts: list[bytes], toxic: np.ndarray) -> tuple[Evidence, Net
         evidence = Evidence([t for t, o in zip(texts, own) if not o], toxic[~own])
         for t, label in zip([t for t, o in zip(texts, own) if o], toxic[own]):
             values, which, first = evidence.inputs(Run([t]))
-            rows, _ = windows(which, first, len(values) - 1)
-            best = rows[values.sum(1)[rows].sum(1).argmax()]
+            own_windows = Windows(values, which, first)
+            total = np.concatenate([[0], np.cumsum(values.sum(1, dtype=np.float64)[which])])
+            best = own_windows.words((total[own_windows.end] - total[own_windows.start]).argmax(keepdims=True))[0]
             inputs.append(values[best])
             words.append(np.arange(WINDOW) + size)
             labels.append(label)
@@ -210,10 +235,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         for batch in batches:
             best = [np.zeros(0)]
             for some in runs(letter_words(batch.column("text"))):
-                inputs, which, first = evidence.inputs(Run(some))
-                words, start = windows(which, first, len(inputs) - 1)
-                odds = np.concatenate([network.forward(inputs, words[k:k + 4096]) for k in range(0, len(words), 4096)])
-                best.append(_sigmoid(np.maximum.reduceat(odds, start)).astype(np.float64))
+                best.append(_sigmoid(text_odds(network, *evidence.inputs(Run(some)))).astype(np.float64))
             yield pa.record_batch([batch.column("doc_id"), pa.array(np.concatenate(best))], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")

@@ -361,6 +361,20 @@ def test_network_gradients_match_differences():
         assert abs((high - low) / 2e-2 - grad[at]) < 2e-3 + 0.03 * abs(grad[at]), name
 
 
+def test_every_window_of_a_text_is_scored():
+    draw, network = np.random.default_rng(6), toxicity.Network()
+    evidence = np.zeros((9, 2), np.float32)
+    evidence[:3] = draw.uniform(0.5, 1, (3, 2))  # the other words, and the last row for no word, tell nothing
+    sizes = [0, 1, 31, 32, 33, 90, 400, 70]
+    texts = [draw.choice(8, n, p=[0.01] * 3 + [0.97 / 5] * 5) for n in sizes[:-1]] + [np.full(70, 5)]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    got = toxicity.text_odds(network, evidence, np.concatenate(texts).astype(int), first)
+    for text, odds in zip(texts, got):
+        full = np.append(text, [8] * max(0, toxicity.WINDOW - len(text))).astype(int)
+        every = np.stack([full[k:k + toxicity.WINDOW] for k in range(len(full) - toxicity.WINDOW + 1)])
+        assert np.isclose(odds, network.forward(evidence, every).max(), atol=1e-5)
+
+
 def test_toxic_texts_are_told_by_one_word(spark):
     draw = random.Random(8)
     plain = lambda n: [draw.choice("abcdefgh") * draw.randint(2, 6) for _ in range(n)]
