@@ -193,9 +193,11 @@ class Network:
 def learn_toxicity(texts: list[bytes], toxic: np.ndarray) -> tuple[Evidence, Network]:
     """Learn from texts of letter words. Each half's windows are read with the evidence of the other half.
 
-    Of each text the window with most evidence is learned from, as it decides the score.
+    Of each text a window with most evidence is learned from, as it decides the
+    score. Many windows hold the same words with evidence; one is drawn, so that
+    the network meets these words at any place.
     """
-    network = Network()
+    network, draw = Network(), np.random.default_rng(5)
     half = np.arange(len(texts)) % 2 == 0
     inputs, words, labels, size = [], [], [], 0
     for own in (half, ~half):
@@ -204,7 +206,8 @@ def learn_toxicity(texts: list[bytes], toxic: np.ndarray) -> tuple[Evidence, Net
             values, which, first = evidence.inputs(Run([t]))
             own_windows = Windows(values, which, first)
             total = np.concatenate([[0], np.cumsum(values.sum(1, dtype=np.float64)[which])])
-            best = own_windows.words((total[own_windows.end] - total[own_windows.start]).argmax(keepdims=True))[0]
+            most = total[own_windows.end] - total[own_windows.start]
+            best = own_windows.words(draw.choice(np.flatnonzero(most >= most.max() - 1e-6), 1))[0]
             inputs.append(values[best])
             words.append(np.arange(WINDOW) + size)
             labels.append(label)
