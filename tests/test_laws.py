@@ -68,6 +68,23 @@ def test_bootstrap_multiplicities_and_oob_partition(spark, small_dir):
     assert (counts == n).all()
 
 
+def test_bootstrap_draws_are_uniform_over_blocks_and_repeat(spark):
+    n = 3 * sampling.BLOCK + 100
+    rows = spark.range(n).select(F.col("id").alias("key"))
+    draws = sampling.bootstrap_frame(rows, ["key"], 4, 0.8, 7).toPandas()
+    assert len(draws) == 4 * n and (draws.groupby("replicate")["multiplicity"].sum() == int(n * 0.8)).all()
+    assert draws.groupby(draws["key"] // sampling.BLOCK)["multiplicity"].mean().between(0.6, 1.0).all()
+    assert abs((draws["multiplicity"] == 0).mean() - math.exp(-0.8)) < 0.02
+    again = sampling.bootstrap_frame(rows.repartition(3), ["key"], 4, 0.8, 7).toPandas()
+    key = ["replicate", "key"]
+    assert draws.sort_values(key).reset_index(drop=True).equals(again.sort_values(key).reset_index(drop=True))
+
+
+def test_bootstrap_draws_are_never_shuffled(spark, small_dir):
+    plan = sampling.oob_rows(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range (" not in plan and "LeftAnti" not in plan
+
+
 def _brute_engineer(rows: pd.DataFrame) -> pd.DataFrame:
     out = []
     names = [c for c in tb.RENTAL_FEATURES if c != "recorded_at"]
