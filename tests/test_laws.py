@@ -85,6 +85,12 @@ def test_bootstrap_draws_are_never_shuffled(spark, small_dir):
     assert "Range (" not in plan and "LeftAnti" not in plan
 
 
+def test_filling_sorts_rows_in_one_direction(spark):
+    rows = spark.createDataFrame([(1, 0, None), (1, 1, 2.0)], "file int, pos int, x double")
+    plan = fill_forward_backward(rows, ["file"], "pos", ["x"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "pos#" in plan and "DESC" not in plan
+
+
 def _brute_engineer(rows: pd.DataFrame) -> pd.DataFrame:
     out = []
     names = [c for c in tb.RENTAL_FEATURES if c != "recorded_at"]
