@@ -65,6 +65,20 @@ def test_learner_beats_mean_and_ensemble_round_trips(spark, scratch):
     assert len(both) == 400 and (both["prediction"] == both["again"]).all()
 
 
+def test_fitting_reads_the_training_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return x
+
+    rows = _planted(spark, n=200).withColumn("label", counted(F.col("label").cast("double")))
+    md.pipeline(tr._features_of(rows), [md.base_regressor(1, num_trees=2)]).fit(rows)
+    assert read.value == 200
+    assert not rows.is_cached
+
+
 def test_bagging_oob_laws(spark):
     rows = _planted(spark, n=300)
     _, prep, indexed, n = tr._prepared_rental_rows(rows)
