@@ -80,8 +80,8 @@ def test_bootstrap_draws_are_uniform_over_blocks_and_repeat(spark):
     assert draws.sort_values(key).reset_index(drop=True).equals(again.sort_values(key).reset_index(drop=True))
 
 
-def test_bootstrap_draws_are_never_shuffled(spark, small_dir):
-    plan = sampling.oob_rows(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+def test_bootstrap_draws_are_never_shuffled(spark):
+    plan = sampling.bootstrap_frame(spark.range(50), ["id"])._jdf.queryExecution().optimizedPlan().toString()
     assert "Range (" not in plan and "LeftAnti" not in plan
 
 
