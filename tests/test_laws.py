@@ -122,6 +122,24 @@ def _brute_engineer(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["fold", "split", "row_index", "feature", "value"])
 
 
+def test_feature_matrix_holds_the_engineered_features_without_collecting_cells(spark, tmp_path):
+    # made-up rows: a missing and a test-only text value, a constant column, and missing numbers
+    at = pd.Timestamp("2011-03-05 07:00:00")
+    rows = [(f, "train" if i < 45 else "test", i, i % 2, (at + pd.Timedelta(hours=31 * i)).to_pydatetime(), None if i % 7 == 3 else f"s{i % 3}", "2011", i % 12,
+             i % 24, "no", f"w{i % 2}", "only here" if i == 50 else f"v{i % 4}", None if i % 5 == 0 else i / 8, float("nan") if i == 4 else i / 4, 1.0, i / 2)
+            for f in (1, 2) for i in range(60)]
+    spark.createDataFrame(rows, tb.RENTAL_FEATURES_SCHEMA).write.parquet(f"{tmp_path}/rental_features.parquet")
+    got = features.feature_matrix(spark, str(tmp_path))
+    assert "collect_list(struct(ord" not in got._jdf.queryExecution().optimizedPlan().toString()
+    want = _brute_engineer(tb.rental_features(spark, str(tmp_path)).toPandas())
+    names = [c for c in tb.RENTAL_FEATURES if c != "recorded_at"] + [f"recorded_at_{p}" for p in features.DATETIME_PARTS]
+    want = want.assign(at=want["feature"].map(names.index)).sort_values("at").groupby(["fold", "split", "row_index"])["value"].agg(list)
+    found = got.collect()
+    assert len(found) == len(want) == 120
+    for r in found:
+        np.testing.assert_array_equal(np.float32(r["features"]), np.float32(want[r["fold"], r["split"], r["row_index"]]))
+
+
 def test_engineer_features_matches_brute_force(spark, odd_dir):
     rows = tb.rental_features(spark, odd_dir).toPandas()
     want = _brute_engineer(rows)
