@@ -114,3 +114,11 @@ def test_tree_models_are_saved_and_scored(spark, small_dir):
     assert scores.loc[scores["chosen"], "val_r2"].item() == scores["val_r2"].max()
     tested = tr.evaluate_saved_model(spark, small_dir, model_path=path).first()
     assert tested["n_rows"] > 0 and 0.5 < tested["r2"] <= 1
+
+
+def test_all_trees_grow_in_a_few_passes(rows, monkeypatch):
+    passes, add_up = [], boosting.leaf_histograms
+    monkeypatch.setattr(boosting, "leaf_histograms", lambda *a: passes.append(1) or add_up(*a))
+    trees = boosting.grow(rows, 1)
+    leaves = np.diff(np.append(trees.leaf_ranges()[0][trees.roots], (trees.feature < 0).sum()))
+    assert len(passes) <= 8 and len(leaves) == len(boosting.FORESTS) * boosting.TREES and 8 < leaves.max() <= boosting.LEAVES
