@@ -27,6 +27,8 @@ from foldwise.session import work_path
 
 #: Steps of a fit; each reads all rows.
 STEPS = 40
+#: Rows whose gradients are computed together, so that what they need fits a processor's cache.
+PIECE = 256
 
 MODEL_SCHEMA = ("cv_fold int, label_mean double, label_deviation double, features array<string>, columns array<string>, "
                 "hidden int, weights array<double>")
@@ -69,7 +71,7 @@ class Shape:
 
 
 def _batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in (b.slice(k, PIECE) for b in batches for k in range(0, b.num_rows, PIECE)):
         if batch.num_rows:
             yield batch.column(0).to_numpy(), matrix(batch.column(1), width), batch.column(2).to_numpy()
 
@@ -87,14 +89,14 @@ def train(rows: DataFrame, shape: Shape, scales: dict[int, tuple[int, float, flo
     rate, decay = each(rates), each(decays)
     first, second = ({f: np.zeros_like(w) for f, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        shared = spark.sparkContext.broadcast(weights)
+        shared = spark.sparkContext.broadcast({f: w.astype(np.float32) for f, w in weights.items()})
 
         def add_up(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            sums = {f: 0.0 for f in scales}
+            sums = {f: np.float64(0) for f in scales}  # sums of many rows need more digits than one piece's
             for fold, x, y in _batches(batches, shape.inputs):
                 for f, (_, mean, deviation) in scales.items():
                     own = fold != f
-                    sums[f] = sums[f] + shape.gradient(shared.value[f], x[own], (y[own] - mean) / deviation)
+                    sums[f] = sums[f] + shape.gradient(shared.value[f], x[own].astype(np.float32), ((y[own] - mean) / deviation).astype(np.float32))
             for f, total in sums.items():
                 if isinstance(total, np.ndarray):
                     yield pa.record_batch([pa.array([f], pa.int64()), pa.array([total])], names=["grp", "products"])

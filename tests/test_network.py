@@ -1,6 +1,7 @@
 """Networks trained by all tasks: their gradients, their independence of the partitions, and what they learn."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from foldwise.plans import linear, network
@@ -35,3 +36,9 @@ def test_nested_cross_validation_on_stored_materials(spark, small_dir, scratch):
     assert sorted(scores["cv_fold"]) == list(range(1, 11)) and scores["n_valid"].sum() == n
     assert (scores["n_train"] + scores["n_valid"] == n).all() and scores["n_valid"].max() - scores["n_valid"].min() <= 1 and (scores["r2"] <= 1).all()
     assert spark.read.parquet(f"{scratch}/run_metrics").count() == 12
+
+
+def test_rows_are_taken_in_small_pieces():
+    batch = pa.record_batch([pa.array([1] * 1000), pa.array([[0.5, 1.0]] * 1000), pa.array([2.0] * 1000)], names=["cv_fold", "x", "label"])
+    pieces = list(network._batches(iter([batch]), 2))
+    assert max(len(x) for _, x, _ in pieces) == network.PIECE and sum(len(x) for _, x, _ in pieces) == 1000
