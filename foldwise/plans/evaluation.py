@@ -12,7 +12,6 @@ from foldwise.functions.columns import nan_to_null, quoted, r2_aggregates, r2_fr
 from foldwise.operators.sampling import clean_split, hashed_rank, house_records
 from foldwise.plans import models as md
 from foldwise.plans.tuning import r2_of
-from foldwise.session import work_path
 from foldwise.sources import tables as tb
 
 #: Training records of one partition.
@@ -69,8 +68,9 @@ def feature_importance(spark: SparkSession, tables_dir: str, regressor=None, see
 
 def dataset_records(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Features and ``label`` of each stored dataset: folds 1 to 10, both splits, labelled rows."""
-    rental = tb.labelled_rental(spark, tables_dir, split=None).filter(F.col("fold").between(1, 10)).select(
-        *tb.RENTAL_FEATURES, F.col("count").cast("double").alias("label"))
+    # Positions delivered twice give equal records, which are dropped with the others.
+    rental = tb.read_table(spark, tables_dir, "rental_features").filter(F.col("fold").between(1, 10)) \
+        .join(tb.rental_labels(spark, tables_dir), on=tb.POSITION).select(*tb.RENTAL_FEATURES, F.col("count").cast("double").alias("label"))
     material = tb.material_samples(spark, tables_dir).filter(F.col("fold").between(1, 10)).select(
         *tb.MATERIAL_FEATURES, F.col(tb.MATERIAL_LABEL).cast("double").alias("label"))
     records = {"rental": rental, "house": house_records(spark, tables_dir).withColumnRenamed(tb.HOUSE_LABEL, "label"),
@@ -85,9 +85,7 @@ def benchmark_datasets(spark: SparkSession, tables_dir: str, regressor=None, see
     """
     results = []
     for name, rows in dataset_records(spark, tables_dir).items():
-        path = work_path(spark, f"benchmark-{name}")
-        clean_split(rows, seed=seed).write.parquet(path)
-        records = spark.read.parquet(path)
+        records = clean_split(rows, seed=seed)
         train, test = (records.filter(F.col("split") == s).drop("split") for s in ("train", "test"))
         n_test, r2 = r2_of(md.predict(fit_on_records(train, regressor or md.base_regressor(seed)), test))
         results.append((name, train.count(), n_test, r2, TARGETS[name]))

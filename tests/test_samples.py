@@ -15,3 +15,18 @@ def test_bootstrap_draws_are_spread_over_tasks(spark, monkeypatch):
     many = sampling.bootstrap_frame(rows, ["fold", "row_index"], 10)
     assert many.select(F.spark_partition_id()).distinct().count() > 10
     assert few.exceptAll(many).count() == 0 and [r[1] for r in many.groupBy("replicate").agg(F.sum("multiplicity")).collect()] == [800] * 10
+
+
+def test_clean_split_moves_records_once(spark):
+    records = spark.range(997).selectExpr("id % 500 as a", "if(id % 7 = 0, null, 'x') as b")
+    split = sampling.clean_split(records, (1, 10))
+    n = records.distinct().count()
+    assert split.where("split = 'test'").count() == math.ceil(n / 10) and split.count() == n
+    ranked = sampling.hashed_rank(records.distinct(), records.columns, 42, "clean-fold").where(F.col("_rank") < math.ceil(n / 10))
+    assert ranked.select("a", "b").exceptAll(split.where("split = 'test'").select("a", "b")).count() == 0
+    assert "rangepartitioning" not in split._jdf.queryExecution().toString()
+
+
+def test_last_hash_refuses_to_cut_equal_hashes(spark):
+    rows = spark.createDataFrame([(5,), (7,), (7,), (2**59,)], "_h long")
+    assert [sampling.last_hash(rows, k) for k in range(5)] == [-1, 5, None, 7, 2**59]
