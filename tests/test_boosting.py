@@ -122,3 +122,13 @@ def test_all_trees_grow_in_a_few_passes(rows, monkeypatch):
     trees = boosting.grow(rows, 1)
     leaves = np.diff(np.append(trees.leaf_ranges()[0][trees.roots], (trees.feature < 0).sum()))
     assert len(passes) <= 8 and len(leaves) == len(boosting.FORESTS) * boosting.TREES and 8 < leaves.max() <= boosting.LEAVES
+
+
+def test_search_and_final_model_share_one_binned_copy(spark, small_dir, scratch, monkeypatch):
+    copies, passes, to_bins, add_up = [], [], boosting.bin_rows, boosting.leaf_histograms
+    monkeypatch.setattr(boosting, "bin_rows", lambda *a: copies.append(to_bins(*a)) or copies[-1])
+    monkeypatch.setattr(boosting, "leaf_histograms", lambda *a: passes.append(1) or add_up(*a))
+    tr.tune_gbt_numeric(spark, small_dir, Budget(n_trials=2), out_dir=scratch + "/numeric")
+    assert len(copies) == 1 and 0 < len(passes) <= 8
+    sizes = [r["count"] for r in copies[0].rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
