@@ -132,3 +132,10 @@ def test_search_and_final_model_share_one_binned_copy(spark, small_dir, scratch,
     assert len(copies) == 1 and 0 < len(passes) <= 8
     sizes = [r["count"] for r in copies[0].rows.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_final_tree_models_share_one_binned_copy(spark, small_dir, monkeypatch):
+    copies, to_bins = [], boosting.bin_rows
+    monkeypatch.setattr(boosting, "bin_rows", lambda *a: copies.append(1) or to_bins(*a))
+    tr.train_tree_models_job(spark, small_dir, Budget(n_trials=1, max_rounds=20))
+    assert len(copies) == 2  # of the rows that settings are searched on, and of all rows
