@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from foldwise.operators import sampling
 from foldwise.plans import boosting
 from foldwise.plans import models as md
 from foldwise.plans import training as tr
@@ -139,3 +140,23 @@ def test_final_tree_models_share_one_binned_copy(spark, small_dir, monkeypatch):
     monkeypatch.setattr(boosting, "bin_rows", lambda *a: copies.append(1) or to_bins(*a))
     tr.train_tree_models_job(spark, small_dir, Budget(n_trials=1, max_rounds=20))
     assert len(copies) == 2  # of the rows that settings are searched on, and of all rows
+
+
+def test_tree_models_neither_sort_nor_copy_their_rows_anew(spark, small_dir, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("the rows are sorted or prepared copies are kept")
+
+    monkeypatch.setattr(sampling, "rank_within", refuse)
+    monkeypatch.setattr(tr, "_prepare", refuse)
+    scores, _ = tr.train_tree_models_job(spark, small_dir, Budget(n_trials=1, max_rounds=20))
+    assert scores.count() == 3
+
+
+def test_sums_of_groups_that_come_late_or_alone(spark):
+    """Made-up rows: group 7 is in one task only, and the sums of all groups add up to those of one."""
+    rows = spark.range(3000).selectExpr("if(id < 2000, id % 3, 7) as grp", "array(double(id % 17), double(id % 5)) as x", "double(id % 17) as label").coalesce(1)
+    trees = boosting.grow(rows, 1)
+    apart = boosting.leaf_sums(rows, trees, 2.0)
+    whole = boosting.leaf_sums(rows.withColumn("grp", F.lit(0).cast("long")), trees, 2.0)[0]
+    assert sorted(apart) == [0, 1, 2, 7] and np.allclose(sum(apart.values()), whole)
+    assert np.diag(apart[7])[:trees.leaf_ranges()[1][0]].sum() == 1000

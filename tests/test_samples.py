@@ -30,3 +30,13 @@ def test_clean_split_moves_records_once(spark):
 def test_last_hash_refuses_to_cut_equal_hashes(spark):
     rows = spark.createDataFrame([(5,), (7,), (7,), (2**59,)], "_h long")
     assert [sampling.last_hash(rows, k) for k in range(5)] == [-1, 5, None, 7, 2**59]
+
+
+def test_a_shuffle_is_cut_exactly_and_alike_in_any_partitioning(spark):
+    rows = spark.range(5003).selectExpr("id % 10 as fold", "if(id % 50 = 0, null, id) as row_index", "id as x")
+    for cuts in ([501, 1000, 4000], [0, 5003], []):
+        one, many = ({r["x"]: r["part"] for r in part.withColumn("part", sampling.shuffle_parts(part, part.columns, lambda n: cuts, 42, "t")).collect()}
+                     for part in (rows.coalesce(1), rows.repartition(7)))
+        inner = [c for c in cuts if c < 5003]
+        sizes = [b - a for a, b in zip([0, *inner], [*inner, 5003])]
+        assert one == many and [list(one.values()).count(i) for i in range(len(sizes))] == sizes
